@@ -1,0 +1,50 @@
+"""Checked broadcasts.
+
+A side is broadcast only after its row count is measured and its estimated size is
+under a limit; otherwise the join stays a shuffle join (sort-merge, or whatever AQE
+picks at run time). The measured side is persisted, so the count and the join read
+the same computed rows, and a later plan with the same lineage reuses them.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+log = logging.getLogger(__name__)
+
+DEFAULT_MAX_BYTES = 64 * 1024 * 1024
+_STRING_BYTES = 48
+
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """Rough in-memory width of one row: fixed types at their size, strings at a mean width."""
+    width = 16
+    for field in schema.fields:
+        dt = field.dataType
+        if isinstance(dt, (T.StringType, T.BinaryType)):
+            width += _STRING_BYTES
+        elif isinstance(dt, T.ArrayType):
+            width += 256
+        elif isinstance(dt, (T.MapType, T.StructType)):
+            width += 128
+        elif isinstance(dt, T.DecimalType):
+            width += 16
+        else:
+            width += 8
+    return width
+
+
+def broadcast_if_small(df: DataFrame, what: str = "side", max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast when its measured size fits ``max_bytes``."""
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = persisted.count()
+    size = rows * estimated_row_bytes(df.schema)
+    if size <= max_bytes:
+        return F.broadcast(persisted)
+    log.info("not broadcasting %s: %d rows, about %d bytes", what, rows, size)
+    return persisted
