@@ -74,3 +74,15 @@ def merge_quality_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     table.initialise(scan_table(spark, folder, S.NETWORK_QUALITY))
     table.merge_files(landed_files(spark, folder))
     return table.current()
+
+
+def ingest_quality_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landed files into a merged quality table (restartable) and return the table."""
+    from cellscope.streaming.ingest import landed_stream, run_ingest
+
+    root = workspace(spark, folder, "network_quality_streamed")
+    table = QualityTable(spark, root)
+    table.initialise(scan_table(spark, folder, S.NETWORK_QUALITY))
+    stream = landed_stream(spark, folder, glob=f"{S.LANDED_FILES}.parquet")
+    run_ingest(stream, table, f"{root}/_stream_checkpoint")
+    return table.current()
