@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellscope.models.trees import NODE_SCHEMA, NodeArrays
+from cellscope.session import ensure_importable
 
 EULER_GAMMA = 0.5772156649
 
@@ -56,6 +57,7 @@ class IsolationForestModel:
 
     def raw_score_column(self, spark, cols: Sequence[Column]) -> Column:
         """Column expression of the raw score -2^(-E[h]/c(psi)); null when any feature is null."""
+        ensure_importable(spark)
         arrays = spark.sparkContext.broadcast(self.arrays())
         norm = float(average_path_length(np.array([self.sample_size]))[0])
 
@@ -160,6 +162,7 @@ def fit(
         out.insert(0, "tree", tree)
         return out
 
+    ensure_importable(df.sparkSession)
     node_df = ranked.select("tree", *features).groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
     nodes = node_df.toPandas()  # bounded: at most trees x (2 psi - 1) rows
 

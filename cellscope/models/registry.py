@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from cellscope.models import boosting
 from cellscope.models.iforest import IsolationForestModel, average_path_length, predict_from_score
 from cellscope.sources.store import read_latest, replace_table
+from cellscope.session import ensure_importable
 from cellscope.sources.tables import path_exists
 
 OUTPUT = "OUTPUT_FEATURE_0"
@@ -218,6 +219,7 @@ class ModelRegistry:
     def sql_column(self, name: str, version: str | None = None) -> tuple[ModelVersion, callable]:
         """A vectorised UDF taking the features by position and returning ``struct<output_feature_0>``."""
         entry = self.get(name, version)
+        ensure_importable(self.spark)
         if entry.kind == KIND_BOOSTED:
             arrays = self.spark.sparkContext.broadcast(boosting.export_nodes(self.spark, entry.artefact))
             out_type = T.DoubleType()
