@@ -42,13 +42,23 @@ def registry(spark: SparkSession, folder: str) -> R.ModelRegistry:
     return R.ModelRegistry(spark, workspace(spark, folder, "registry"))
 
 
-def _split(spark: SparkSession, folder: str) -> DataFrame:
-    return FT.split_train_test(JD.national(spark, folder))
+def national(spark: SparkSession, folder: str) -> DataFrame:
+    """The national daily series, materialised once per job with a reliable checkpoint.
+
+    It is one row per day, and every model step (split, fingerprint, fit, scoring)
+    reads it, so it is computed from the raw tables once instead of once per step.
+    """
+    workspace(spark, folder)  # makes sure the checkpoint folder is set
+    return JD.national(spark, folder).checkpoint(eager=True)
+
+
+def _split(spark: SparkSession, folder: str, nat: DataFrame | None = None) -> DataFrame:
+    return FT.split_train_test(nat if nat is not None else national(spark, folder))
 
 
 # -- anomaly model -----------------------------------------------------------------
-def _fit_anomaly(spark: SparkSession, folder: str, fingerprint: str) -> R.ModelVersion:
-    train = _split(spark, folder).filter(F.col("split") == "train")
+def _fit_anomaly(spark: SparkSession, folder: str, fingerprint: str, nat: DataFrame) -> R.ModelVersion:
+    train = _split(spark, folder, nat).filter(F.col("split") == "train")
     model = iforest.fit(train, ANOMALY_FEATURES, key="measure_date", **FOREST_PARAMS)
     flagged = model.score(train).filter(F.col("prediction") == -1).count()
     reg = registry(spark, folder)
@@ -59,31 +69,36 @@ def _fit_anomaly(spark: SparkSession, folder: str, fingerprint: str) -> R.ModelV
     )
 
 
-def anomaly_model(spark: SparkSession, folder: str, refit: bool = False) -> tuple[R.ModelRegistry, R.ModelVersion]:
+def anomaly_model(
+    spark: SparkSession, folder: str, refit: bool = False, nat: DataFrame | None = None
+) -> tuple[R.ModelRegistry, R.ModelVersion]:
+    nat = nat if nat is not None else national(spark, folder)
     reg = registry(spark, folder)
-    train = _split(spark, folder).filter(F.col("split") == "train")
+    train = _split(spark, folder, nat).filter(F.col("split") == "train")
     fp = R.training_fingerprint(train, ["measure_date", *ANOMALY_FEATURES], str(sorted(FOREST_PARAMS.items())))
     entry = reg.find(ANOMALY_MODEL, VERSION)
     if refit or entry is None or entry.fingerprint != fp:
-        entry = _fit_anomaly(spark, folder, fp)
+        entry = _fit_anomaly(spark, folder, fp, nat)
     return reg, entry
 
 
-def _score(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
-    reg, entry = anomaly_model(spark, folder)
+def _score(spark: SparkSession, folder: str, rows: DataFrame, nat: DataFrame) -> DataFrame:
+    reg, entry = anomaly_model(spark, folder, nat=nat)
     model = reg.load(entry)
     return model.score(rows)
 
 
 def train_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit (or reuse the matching registered fit) and score the training days."""
-    train = _split(spark, folder).filter(F.col("split") == "train")
-    return _score(spark, folder, train).select("measure_date", "score", "prediction")
+    nat = national(spark, folder)
+    train = _split(spark, folder, nat).filter(F.col("split") == "train")
+    return _score(spark, folder, train, nat).select("measure_date", "score", "prediction")
 
 
 def score_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    test = _split(spark, folder).filter(F.col("split") == "test")
-    scored = _score(spark, folder, test)
+    nat = national(spark, folder)
+    test = _split(spark, folder, nat).filter(F.col("split") == "test")
+    scored = _score(spark, folder, test, nat)
     return scored.select("measure_date", *ANOMALY_FEATURES, "score", "prediction",
                          (F.col("prediction") == -1).alias("is_anomaly"))
 
@@ -108,13 +123,10 @@ def top_anomalies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 
 # -- traffic model -----------------------------------------------------------------
-def _traffic_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return FT.traffic_features(JD.national(spark, folder))
-
-
-def traffic_model(spark: SparkSession, folder: str, refit: bool = False):
+def traffic_model(spark: SparkSession, folder: str, refit: bool = False, nat: DataFrame | None = None):
+    nat = nat if nat is not None else national(spark, folder)
     reg = registry(spark, folder)
-    feats = _traffic_rows(spark, folder)
+    feats = FT.traffic_features(nat)
     train = feats.filter(F.col("split") == "train")
     test = feats.filter(F.col("split") == "test")
     fp = R.training_fingerprint(train, ["measure_date", *TRAFFIC_FEATURES, TARGET], BOOSTING.describe())
@@ -162,8 +174,9 @@ def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- registry ----------------------------------------------------------------------
 def register_model(spark: SparkSession, folder: str) -> DataFrame:
-    anomaly_model(spark, folder)
-    reg, _, _ = traffic_model(spark, folder)
+    nat = national(spark, folder)
+    anomaly_model(spark, folder, nat=nat)
+    reg, _, _ = traffic_model(spark, folder, nat=nat)
     return reg.table().select("model_name", "version", "comment", "features", "output", "metrics")
 
 
@@ -203,8 +216,9 @@ def default_version(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- recent windows ----------------------------------------------------------------
 def recent_anomalies(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    rows = FT.trailing_days(JD.national(spark, folder), as_of, 30)
-    reg, _ = anomaly_model(spark, folder)
+    nat = national(spark, folder)
+    rows = FT.trailing_days(nat, as_of, 30)
+    reg, _ = anomaly_model(spark, folder, nat=nat)
     scored = reg.run(rows, ANOMALY_MODEL, VERSION).withColumnRenamed("output_feature_0", "prediction")
     label = F.when(F.col("prediction") == -1, F.lit(LABELS[-1])).when(F.col("prediction") == 1, F.lit(LABELS[1]))
     newest = Window.orderBy(F.desc("measure_date"))  # at most 31 daily rows
@@ -215,8 +229,9 @@ def recent_anomalies(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_
 
 
 def recent_anomaly_summary(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    rows = FT.trailing_days(JD.national(spark, folder), as_of, 30).na.drop(subset=ANOMALY_FEATURES)
-    reg, _ = anomaly_model(spark, folder)
+    nat = national(spark, folder)
+    rows = FT.trailing_days(nat, as_of, 30).na.drop(subset=ANOMALY_FEATURES)
+    reg, _ = anomaly_model(spark, folder, nat=nat)
     scored = reg.run(rows, ANOMALY_MODEL, VERSION)
     flag = F.col("output_feature_0") == -1
     return scored.agg(
@@ -227,8 +242,9 @@ def recent_anomaly_summary(spark: SparkSession, folder: str, as_of: dt.date = DE
 
 
 def recent_forecast(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    rows = FT.recent_features(JD.national(spark, folder), as_of)
-    reg, _, _ = traffic_model(spark, folder)
+    nat = national(spark, folder)
+    rows = FT.recent_features(nat, as_of)
+    reg, _, _ = traffic_model(spark, folder, nat=nat)
     scored = reg.run(rows, TRAFFIC_MODEL, VERSION)
     newest = Window.orderBy(F.desc("measure_date"))  # at most 31 daily rows
     return scored.select(
