@@ -8,21 +8,25 @@ from cellscope import schemas as S
 from cellscope.jobs import daily as JD
 from cellscope.plans import analyses as A
 
+# Quality measures the bucketed comparisons average.
+QUALITY_MEANS = [src for _, src in A.QUALITY_MEANS]
+
 
 def congested_area_trend(spark: SparkSession, folder: str, status: str = S.STATUS_CONGESTED) -> DataFrame:
-    return A.congested_area_trend(JD.quality(spark, folder), JD.equipment(spark, folder), status)
+    q = JD.quality(spark, folder, ["total_traffic_gb", "call_drop_rate"])
+    return A.congested_area_trend(q, JD.equipment(spark, folder), status)
 
 
 def traffic_growth_top(spark: SparkSession, folder: str, year_a: int = 2024, year_b: int = 2025, k: int = 5) -> DataFrame:
-    return A.traffic_growth_top(JD.quality(spark, folder), year_a, year_b, k)
+    return A.traffic_growth_top(JD.quality(spark, folder, ["total_traffic_gb"]), year_a, year_b, k)
 
 
 def rain_vs_dry(spark: SparkSession, folder: str, threshold_mm: float = 1.0) -> DataFrame:
-    return A.rain_vs_dry(JD.quality(spark, folder), JD.weather(spark, folder), threshold_mm)
+    return A.rain_vs_dry(JD.quality(spark, folder, QUALITY_MEANS), JD.weather(spark, folder), threshold_mm)
 
 
 def season_impact(spark: SparkSession, folder: str, months: tuple[int, ...] = (8, 9)) -> DataFrame:
-    return A.season_impact(JD.quality(spark, folder), months)
+    return A.season_impact(JD.quality(spark, folder, QUALITY_MEANS), months)
 
 
 def areas_by_status(spark: SparkSession, folder: str, status: str = S.STATUS_WARNING) -> DataFrame:
@@ -30,7 +34,8 @@ def areas_by_status(spark: SparkSession, folder: str, status: str = S.STATUS_WAR
 
 
 def monthly_speed_trend(spark: SparkSession, folder: str, year: int = 2025, region: str | None = None) -> DataFrame:
-    return A.monthly_speed_trend(JD.quality(spark, folder), JD.weather(spark, folder), year, region)
+    q = JD.quality(spark, folder, ["avg_download_mbps", "region_name"])
+    return A.monthly_speed_trend(q, JD.weather(spark, folder), year, region)
 
 
 def weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,4 +43,4 @@ def weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def peak_traffic(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return A.peak_traffic(JD.quality(spark, folder), k)
+    return A.peak_traffic(JD.quality(spark, folder, ["total_traffic_gb"]), k)

@@ -17,9 +17,9 @@ from cellscope.sources.store import replace_table
 from cellscope.sources.tables import scan_table, workspace
 
 
-def quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Current quality rows (latest delivery per area and day)."""
-    return curated_quality(scan_table(spark, folder, S.NETWORK_QUALITY))
+def quality(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Current quality rows (latest delivery per area and day), optionally only some columns."""
+    return curated_quality(scan_table(spark, folder, S.NETWORK_QUALITY), columns)
 
 
 def weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def equipment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def national(spark: SparkSession, folder: str) -> DataFrame:
-    return D.daily_network(quality(spark, folder), weather(spark, folder))
+    return D.daily_network(quality(spark, folder, S.DAILY_MEASURES), weather(spark, folder))
 
 
 def curate_network_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,12 +52,13 @@ def daily_network(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_network_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    return D.daily_network_by_area(quality(spark, folder), weather(spark, folder))
+    return D.daily_network_by_area(quality(spark, folder, S.DAILY_MEASURES), weather(spark, folder))
 
 
 def join_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return D.join_weather(quality(spark, folder), weather(spark, folder))
+    cols = ["region_name", "total_traffic_gb", "call_drop_rate"]
+    return D.join_weather(quality(spark, folder, cols), weather(spark, folder))
 
 
 def join_equipment(spark: SparkSession, folder: str) -> DataFrame:
-    return D.join_equipment(quality(spark, folder), equipment(spark, folder))
+    return D.join_equipment(quality(spark, folder, ["total_traffic_gb"]), equipment(spark, folder))

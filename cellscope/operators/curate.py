@@ -31,9 +31,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     )
 
 
-def curated_quality(quality: DataFrame) -> DataFrame:
-    """Current quality rows: one per (area_id, measure_date), the latest delivery."""
-    return latest_per_key(quality.select(*S.QUALITY_COLUMNS), ["area_id", "measure_date"], "loaded_at")
+def curated_quality(quality: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current quality rows: one per (area_id, measure_date), the latest delivery.
+
+    ``columns`` limits the carried value columns to those a job needs; the latest row
+    per key does not depend on them, so the values are the same, and the Parquet scan
+    reads only these columns (Catalyst cannot prune fields out of the aggregated row).
+    """
+    keep = S.QUALITY_COLUMNS if columns is None else [
+        c for c in S.QUALITY_COLUMNS if c in {"area_id", "measure_date", "loaded_at", *columns}
+    ]
+    return latest_per_key(quality.select(*keep), ["area_id", "measure_date"], "loaded_at")
 
 
 def curated_quality_for_storage(quality: DataFrame, partitions: int | None = None) -> DataFrame:
