@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cellscope.jobs import daily as JD
 from cellscope.jobs.features import DEFAULT_AS_OF
 from cellscope.models import boosting, iforest
+from cellscope.models import scoring_sql as Q
+from cellscope.models.evaluation import regression_metrics as error_metrics
 from cellscope.models import registry as R
 from cellscope.operators import features as FT
 from cellscope.plans.ranking import top_k
@@ -152,13 +154,7 @@ def train_traffic_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_test_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    p = train_traffic_model(spark, folder)
-    err = F.col("actual_gb") - F.col("predicted_gb")
-    return p.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-    )
+    return error_metrics(train_traffic_model(spark, folder), "actual_gb", "predicted_gb")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,12 +253,23 @@ def recent_forecast(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_A
 
 
 def regression_metrics(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    f = recent_forecast(spark, folder, as_of).filter(F.col("predicted_gb").isNotNull())
-    return f.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg("error_gb").alias("mae"),
-        F.sqrt(F.avg(F.col("error_gb") * F.col("error_gb"))).alias("rmse"),
-    )
+    return error_metrics(recent_forecast(spark, folder, as_of), "actual_gb", "predicted_gb")
+
+
+def recent_forecast_sql(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The recent forecast as a SQL worksheet computes it, scoring through the SQL model function."""
+    nat = national(spark, folder)
+    reg, _, _ = traffic_model(spark, folder, nat=nat)
+    fn = reg.register_sql_function(TRAFFIC_MODEL, VERSION)
+    return Q.run_sql(spark, Q.RECENT_FORECAST_SQL, nat, fn, as_of)
+
+
+def recent_anomalies_sql(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The recent anomaly flags as a SQL worksheet computes them, through the SQL model function."""
+    nat = national(spark, folder)
+    reg, _ = anomaly_model(spark, folder, nat=nat)
+    fn = reg.register_sql_function(ANOMALY_MODEL, VERSION)
+    return Q.run_sql(spark, Q.RECENT_ANOMALIES_SQL, nat, fn, as_of)
 
 
 def errors_vs_anomalies(spark: SparkSession, folder: str, error_threshold_quantile: float = 0.9) -> DataFrame:

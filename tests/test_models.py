@@ -78,3 +78,52 @@ def test_default_version_switches(spark, scratch):
     assert reg.default_version("FOREST") == "V2"
     rows = R.metrics_rows(reg.table()).collect()
     assert len(rows) == 2 and all(r.metric_name is None for r in rows)
+
+
+def _national(spark, days=80):
+    rows = []
+    for i in range(days):
+        d = dt.date(2025, 1, 1) + dt.timedelta(days=i)
+        weather = None if i % 17 == 5 else 3.0 + i % 4  # some days lack weather
+        rows.append((d, 0.3 + 0.01 * (i % 5), 400.0 + 10 * d.weekday() + i, 150.0 + i % 7, 30.0, 0.4,
+                     weather, 1.0 * (i % 3), 12.0))
+    cols = ["measure_date", "call_drop_rate", "total_traffic_gb", "avg_download_mbps", "avg_latency_ms",
+            "packet_loss_rate", "avg_temperature_c", "precipitation_mm", "wind_speed_kmh"]
+    return spark.createDataFrame(rows, ", ".join(f"{c} {'date' if c == 'measure_date' else 'double'}" for c in cols))
+
+
+def test_sql_worksheet_scoring_equals_dataframe_scoring(spark, scratch):
+    from cellscope.jobs.models import ANOMALY_FEATURES, TRAFFIC_FEATURES
+    from cellscope.models import scoring_sql as Q
+    from cellscope.operators import features as FT
+
+    nat = _national(spark)
+    as_of = dt.date(2025, 3, 15)
+    reg = R.ModelRegistry(spark, f"{scratch}/registry")
+    feats = FT.traffic_features(nat)
+    gbt = boosting.fit(feats, TRAFFIC_FEATURES, "total_traffic_gb", boosting.BoostingParams(n_estimators=8, max_depth=3))
+    reg.register("traffic", "v1", R.KIND_BOOSTED, R.save_boosted(gbt), TRAFFIC_FEATURES, "t", {})
+    forest = iforest.fit(nat, ANOMALY_FEATURES, n_estimators=20, seed=5)
+    reg.register("forest", "v1", R.KIND_FOREST, R.save_forest(spark, forest), ANOMALY_FEATURES, "t", {})
+
+    via_df = reg.run(FT.recent_features(nat, as_of), "traffic", "v1")
+    via_sql = Q.run_sql(spark, Q.RECENT_FORECAST_SQL, nat, reg.register_sql_function("traffic", "v1"), as_of)
+    a = {r.measure_date: r.output_feature_0 for r in via_df.collect()}
+    b = {r.measure_date: r.predicted_gb for r in via_sql.collect()}
+    assert a.keys() == b.keys() and len(a) == 31
+    assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
+    assert any(v is None for v in a.values())  # days without weather score to null
+
+    rows = FT.trailing_days(nat, as_of, 30)
+    flags_df = {r.measure_date: r.output_feature_0 for r in reg.run(rows, "forest", "v1").collect()}
+    flags_sql = {r.measure_date: r.prediction for r in
+                 Q.run_sql(spark, Q.RECENT_ANOMALIES_SQL, nat, reg.register_sql_function("forest", "v1"), as_of).collect()}
+    assert flags_df == flags_sql
+
+
+def test_regression_metrics_fixture(spark):
+    from cellscope.models.evaluation import regression_metrics
+
+    df = spark.createDataFrame([(10.0, 13.0), (20.0, 16.0), (5.0, None)], "a double, p double")
+    r = regression_metrics(df, "a", "p").collect()[0]
+    assert r.n == 2 and r.mae == 3.5 and abs(r.rmse - 12.5 ** 0.5) < 1e-12
