@@ -47,17 +47,15 @@ def curated_quality(quality: DataFrame, columns: Sequence[str] | None = None) ->
 def curated_quality_for_storage(quality: DataFrame, partitions: int | None = None) -> DataFrame:
     """Curated rows range-partitioned by (year-month, area), ready for a month-partitioned write.
 
-    The single shuffle is a range exchange on (year_month, area_id), which already
-    clusters every (area_id, measure_date) key, so the aggregation adds no second
-    shuffle, and each task writes into only a few month folders.
+    The aggregation runs first, with partial aggregation before its shuffle, so even a
+    key repeated in a third of all rows collapses map-side. Its output has unique keys,
+    and the range exchange on (year_month, area_id) then balances tasks and lets each
+    task write into only a few month folders.
     """
-    q = quality.select(*S.QUALITY_COLUMNS).withColumn("year_month", year_month("measure_date"))
-    if partitions:
-        q = q.repartitionByRange(partitions, "year_month", "area_id")
-    else:
-        q = q.repartitionByRange("year_month", "area_id")
-    latest = latest_per_key(q, ["year_month", "area_id", "measure_date"], "loaded_at")
-    return latest.select(*S.QUALITY_COLUMNS, "year_month")
+    current = curated_quality(quality).withColumn("year_month", year_month("measure_date"))
+    order = [F.col("year_month"), F.col("area_id")]
+    ranged = current.repartitionByRange(partitions, *order) if partitions else current.repartitionByRange(*order)
+    return ranged.select(*S.QUALITY_COLUMNS, "year_month")
 
 
 def distinct_equipment(equipment: DataFrame) -> DataFrame:

@@ -36,23 +36,25 @@ def list_landed_files(landed: DataFrame, pattern: str = QUALITY_FILE_PATTERN) ->
     )
 
 
-def landed_lines(files: DataFrame) -> DataFrame:
+def landed_lines(files: DataFrame, spread: bool = True) -> DataFrame:
     """Physical lines of each file: file, landed_at, line (1 = header), raw text without line end.
 
     Lines split on LF; a trailing CR is removed. Empty lines are dropped here, as is
-    the header.
+    the header. With ``spread`` the lines are hash-partitioned by (file, line), so the
+    parsing of one very large file runs in many tasks instead of the one that read it.
     """
     exploded = files.select(
         F.col("file_path").alias("file"),
         "landed_at",
         F.posexplode(F.split(F.col("content"), "\n", -1)).alias("pos", "text"),
     )
-    return exploded.select(
+    lines = exploded.select(
         "file",
         "landed_at",
         (F.col("pos") + 1).cast("bigint").alias("line"),
         F.regexp_replace("text", "\r$", "").alias("raw"),
     ).filter((F.col("line") > 1) & (F.col("raw") != ""))
+    return lines.repartition("file", "line") if spread else lines
 
 
 def parse_quality_lines(lines: DataFrame) -> DataFrame:
