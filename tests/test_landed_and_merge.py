@@ -86,3 +86,29 @@ def test_merge_latest_stamp_wins_and_is_idempotent(spark, scratch):
     a = merge_deliveries(_hist(spark), parsed).collect()
     b = merge_deliveries(_hist(spark), parsed.orderBy(F.desc("file"))).collect()
     assert a == b
+
+
+def test_stream_with_restarts_equals_batch_merge(spark, scratch):
+    from cellscope.streaming.ingest import landed_stream, run_ingest
+
+    t = [dt.datetime(2026, 2, 12 + i, 5) for i in range(3)]
+    bodies = [
+        HEADER + "\n" + GOOD + "\n",
+        HEADER + "\r\n" + GOOD.replace("100.0", "150.0") + "\r\n" + GOOD.replace("AREA_AA_0000001", "AREA_AA_0000009") + "\r\n",
+        HEADER + "\n" + GOOD.replace("100.0", "175.0") + "\nbroken,line\n",
+    ]
+    files = [(f"landing/network_quality/2026-02-1{i}/f{i}.csv", t[i], bodies[i]) for i in range(3)]
+    source = f"{scratch}/landing"
+    streamed = QualityTable(spark, f"{scratch}/streamed")
+    streamed.initialise(_hist(spark))
+    checkpoint = f"{scratch}/checkpoint"
+    # Files arrive one by one; the stream is stopped and started again after each arrival.
+    for i, f in enumerate(files):
+        _landed(spark, [f]).write.mode("append").parquet(source)
+        run_ingest(landed_stream(spark, source, max_files_per_trigger=1), streamed, checkpoint)
+    batch = QualityTable(spark, f"{scratch}/batch")
+    batch.initialise(_hist(spark))
+    batch.merge_files(_landed(spark, list(reversed(files))))
+    a, b = sorted(streamed.current().collect()), sorted(batch.current().collect())
+    assert a == b and len(a) == 2
+    assert {r.reason for r in streamed.rejected_lines().collect()} == {"field_count"}
