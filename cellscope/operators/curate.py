@@ -3,8 +3,8 @@
 The quality table receives re-deliveries (exact copies) and corrections (a later row for
 the same area and day). The current row of a key is the one with the greatest
 ``loaded_at``. One hash-partitioned aggregation does it: ``max_by`` keeps the latest
-row's values per key, with partial aggregation before the shuffle, so no key ever has
-to be sorted as a whole and repeats collapse early.
+row's values per key, with partial aggregation before the shuffle, so repeats collapse
+map-side and a hot key never reaches one task whole.
 """
 
 from __future__ import annotations
@@ -19,16 +19,20 @@ from cellscope.functions.columns import year_month
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order_col``, all columns as stored.
+    """One row per ``keys``: the values of the row with the greatest ``order_col``.
 
-    Rows with equal keys and order value must be identical (re-deliveries), so ties are
-    harmless. Column order is preserved.
+    Rows with equal keys and order value must be identical (re-deliveries), so taking
+    each column's value at the greatest order value gives one consistent row. One
+    ``max_by`` per column keeps fixed-width columns in hash aggregation (no sort), with
+    partial aggregation before the shuffle. Column order is preserved; a null in the
+    latest row stays null.
     """
-    others = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_row"))
-    return latest.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others]).select(
-        *df.columns
+    others = [c for c in df.columns if c not in keys and c != order_col]
+    latest = df.groupBy(*keys).agg(
+        *[F.max_by(F.col(c), F.col(order_col)).alias(c) for c in others],
+        F.max(order_col).alias(order_col),
     )
+    return latest.select(*df.columns)
 
 
 def curated_quality(quality: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
