@@ -17,10 +17,33 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean of a decimal column as a double: exact decimal sum over the non-null count."""
+def unscaled(c: str | Column, scale: int) -> Column:
+    """A decimal of the given scale as its exact integer count of units (e.g. tenths)."""
+    return (col_(c) * F.lit(10**scale)).cast("long")
+
+
+def unscaled_ratio(unscaled_sum: Column, count: Column, scale: int) -> Column:
+    """Exact integer sum over count x 10^scale: one correctly rounded double division."""
+    return unscaled_sum.cast("double") / (count * F.lit(10**scale)).cast("double")
+
+
+def exact_mean(c: str | Column, scale: int | None = None) -> Column:
+    """Mean of a numeric column as a double, nulls skipped, null when all are null.
+
+    For a decimal column of known ``scale`` the mean is the correctly rounded double of
+    the exact decimal mean: the integer sum of units is divided once. Without a scale
+    the decimal sum is converted to double first.
+    """
     c = col_(c)
-    return F.sum(c).cast("double") / F.count(c)
+    if scale is None:
+        return F.sum(c).cast("double") / F.count(c)
+    return unscaled_ratio(F.sum(unscaled(c, scale)), F.count(c), scale)
+
+
+def decimal_scale(df, name: str) -> int | None:
+    """Scale of a decimal column of ``df``, or None for other types."""
+    dt = df.schema[name].dataType
+    return dt.scale if isinstance(dt, T.DecimalType) else None
 
 
 def decimal_quotient(numerator: Column, denominator: Column) -> Column:

@@ -31,10 +31,11 @@ def daily_network(quality: DataFrame, weather: DataFrame, by: Sequence[str] = ()
 
     ``quality`` holds current rows (one per area and day). ``by=()`` gives the national
     series, one row per day; ``by=("region_name",)`` or similar adds grouping keys.
-    Means are exact decimal sums over non-null counts, as doubles.
+    Means are the correctly rounded doubles of the exact decimal means.
     """
     keys = [*by, "measure_date"]
-    per_day = quality.groupBy(*keys).agg(*[exact_mean(m).alias(m) for m in S.DAILY_MEASURES])
+    means = [exact_mean(m, S.MEASURE_SCALE[m]).alias(m) for m in S.DAILY_MEASURES]
+    per_day = quality.groupBy(*keys).agg(*means)
     feats = broadcast_if_small(weather_features(weather), what="daily weather")
     out = per_day.join(feats, "measure_date", "left")
     return out.select(*by, *S.DAILY_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellscope import schemas as S
-from cellscope.functions.columns import calendar_month, calendar_year, exact_mean
+from cellscope.functions.columns import calendar_month, calendar_year, exact_mean, unscaled, unscaled_ratio
 from cellscope.plans.broadcast import broadcast_if_small
 from cellscope.plans.ranking import global_position, top_k
 
@@ -42,12 +42,15 @@ def bucket_quality(tagged: DataFrame) -> DataFrame:
     """
     sums = []
     for _, src in QUALITY_MEANS:
-        sums += [F.sum(src).alias(f"s_{src}"), F.count(src).alias(f"n_{src}")]
+        sums += [F.sum(unscaled(src, S.MEASURE_SCALE[src])).alias(f"s_{src}"), F.count(src).alias(f"n_{src}")]
     per_day = tagged.groupBy("bucket", "measure_date").agg(F.count(F.lit(1)).alias("rows"), *sums)
     rolled = per_day.groupBy("bucket").agg(
         F.count(F.lit(1)).cast("bigint").alias("days"),
         F.sum("rows").cast("bigint").alias("area_days"),
-        *[(F.sum(f"s_{src}").cast("double") / F.sum(f"n_{src}")).alias(name) for name, src in QUALITY_MEANS],
+        *[
+            unscaled_ratio(F.sum(f"s_{src}"), F.sum(f"n_{src}"), S.MEASURE_SCALE[src]).alias(name)
+            for name, src in QUALITY_MEANS
+        ],
     )
     return rolled.select("bucket", "days", "area_days", *[name for name, _ in QUALITY_MEANS])
 
@@ -84,8 +87,8 @@ def congested_area_trend(quality: DataFrame, equipment: DataFrame, status: str =
         "area_id", calendar_year("measure_date").alias("measure_year"), calendar_month("measure_date").alias("measure_month")
     ).agg(
         F.sum("total_traffic_gb").alias("total_traffic"),
-        exact_mean("total_traffic_gb").alias("avg_daily_traffic"),
-        exact_mean("call_drop_rate").alias("avg_call_drop"),
+        exact_mean("total_traffic_gb", S.MEASURE_SCALE["total_traffic_gb"]).alias("avg_daily_traffic"),
+        exact_mean("call_drop_rate", S.MEASURE_SCALE["call_drop_rate"]).alias("avg_call_drop"),
     )
 
 
@@ -126,11 +129,12 @@ def monthly_speed_trend(
     rows = quality.filter(_year_range(year))
     if region is not None:
         rows = rows.filter(F.col("region_name") == F.lit(region))
+    scale = S.MEASURE_SCALE["avg_download_mbps"]
     per_area = rows.groupBy(calendar_month("measure_date").alias("measure_month"), "area_id").agg(
-        F.sum("avg_download_mbps").alias("s"), F.count("avg_download_mbps").alias("n")
+        F.sum(unscaled("avg_download_mbps", scale)).alias("s"), F.count("avg_download_mbps").alias("n")
     )
     monthly = per_area.groupBy("measure_month").agg(
-        (F.sum("s").cast("double") / F.sum("n")).alias("avg_download_speed"),
+        unscaled_ratio(F.sum("s"), F.sum("n"), scale).alias("avg_download_speed"),
         F.count(F.lit(1)).cast("bigint").alias("area_count"),
     )
     temps = (

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.functions.columns import exact_mean
+from cellscope.functions.columns import decimal_scale, exact_mean
 
 
 @dataclass(frozen=True)
@@ -123,8 +123,11 @@ class SemanticModel:
         raise KeyError(f"no relationship from {left} to {right}")
 
 
-def _metric_column(model: SemanticModel, m: Metric) -> Column:
-    return _AGGREGATES[m.aggregate](model.fact(m.table, m.fact).expr()).alias(m.name)
+def _metric_column(model: SemanticModel, m: Metric, table: DataFrame | None = None) -> Column:
+    fact = model.fact(m.table, m.fact)
+    if m.aggregate == "AVG" and table is not None and fact.column in table.columns:
+        return exact_mean(fact.expr(), decimal_scale(table, fact.column)).alias(m.name)
+    return _AGGREGATES[m.aggregate](fact.expr()).alias(m.name)
 
 
 def _attach(
@@ -196,7 +199,7 @@ def query(
         if where is not None:
             frame = frame.filter(where)
         grouped = frame.groupBy(*[_dimension_column(d, table_name).alias(d.name) for d in dims])
-        aggs = [_metric_column(model, m) for m in ms] + (list(extra) if not parts else [])
+        aggs = [_metric_column(model, m, tables[table_name]) for m in ms] + (list(extra) if not parts else [])
         parts.append((dims, grouped.agg(*aggs)))
 
     if len(parts) == 1:
@@ -266,7 +269,7 @@ def describe(model: SemanticModel, spark: SparkSession, tables: Mapping[str, Dat
     for d in model.dimensions:
         types.append(("dimension", d.table, d.name, tables[d.table].select(d.expr()).schema[0].dataType.simpleString()))
     for m in model.metrics:
-        dt = tables[m.table].agg(_metric_column(model, m)).schema[0].dataType.simpleString()
+        dt = tables[m.table].agg(_metric_column(model, m, tables[m.table])).schema[0].dataType.simpleString()
         types.append(("metric", m.table, m.name, dt))
     typed = spark.createDataFrame(types, "kind string, table string, name string, data_type string")
     # Row counts of the bound tables, so the listing shows how much data each declaration covers.

@@ -97,3 +97,6 @@ LANDED_FILES_SCHEMA = T.StructType(
 STATUS_NORMAL = "正常"
 STATUS_WARNING = "注意"
 STATUS_CONGESTED = "逼迫"
+
+# Decimal scale of each quality measure, for exact means.
+MEASURE_SCALE = {name: dtype.scale for name, dtype in QUALITY_MEASURES}
