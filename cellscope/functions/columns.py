@@ -18,8 +18,11 @@ def col_(c: str | Column) -> Column:
 
 
 def unscaled(c: str | Column, scale: int) -> Column:
-    """A decimal of the given scale as its exact integer count of units (e.g. tenths)."""
-    return (col_(c) * F.lit(10**scale)).cast("long")
+    """A value with at most ``scale`` decimals as its exact integer count of units (e.g. tenths).
+
+    Works for decimals and for doubles that hold rounded values such as 12.3.
+    """
+    return F.round(col_(c) * F.lit(10**scale), 0).cast("long")
 
 
 def unscaled_ratio(unscaled_sum: Column, count: Column, scale: int) -> Column:

@@ -18,11 +18,19 @@ QUALITY_METRICS = [
 
 
 def bound_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The model's tables bound to current data: curated quality, distinct equipment, daily weather."""
+    """The model's tables bound to current data: curated quality, distinct equipment, daily weather.
+
+    Daily weather values are rounded to at most two decimals, so they are bound as
+    decimals: period means and sums over days are then exact and independent of order.
+    """
+    weather = JD.weather(spark, folder)
+    weather = weather.withColumns(
+        {c: F.col(c).cast("decimal(12,2)") for c in S.WEATHER_COLUMNS if c != "weather_date"}
+    )
     return {
         QUALITY: JD.quality(spark, folder),
         EQUIPMENT: JD.equipment(spark, folder),
-        WEATHER: JD.weather(spark, folder),
+        WEATHER: weather,
     }
 
 
@@ -50,7 +58,7 @@ def weather_metrics(spark: SparkSession, folder: str) -> DataFrame:
         "period_avg_humidity", "period_avg_sunlight", "period_total_snowfall", "period_avg_wind_speed",
     ]
     out = SM.query(NETWORK_MODEL, bound_tables(spark, folder), names, ["weather_year", "weather_month"])
-    return out.select("weather_year", "weather_month", *names)
+    return out.select("weather_year", "weather_month", *[F.col(n).cast("double").alias(n) for n in names])
 
 
 def metrics_across_relationship(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +84,7 @@ def semantic_facts(spark: SparkSession, folder: str) -> DataFrame:
          (QUALITY, "traffic_fact"), (EQUIPMENT, "base_station_count_fact"), (WEATHER, "avg_temperature_fact"),
          (WEATHER, "avg_rainfall_fact")],
         ["area_id", "region_name", "measure_date", "measure_year", "measure_month", "equipment_status"],
-    )
+    ).withColumns({c: F.col(c).cast("double") for c in ["avg_temperature_fact", "avg_rainfall_fact"]})
 
 
 def describe_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,7 +140,7 @@ def monthly_speed_trend(
     temps = (
         weather.filter(F.col("weather_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
         .groupBy(calendar_month("weather_date").alias("measure_month"))
-        .agg(F.avg("avg_temperature").alias("period_avg_temperature"))
+        .agg(exact_mean("avg_temperature", 1).alias("period_avg_temperature"))  # one-decimal daily values
     )
     return monthly.join(F.broadcast(temps), "measure_month", "left").select(
         "measure_month", "avg_download_speed", "area_count", "period_avg_temperature"
