@@ -9,10 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A wide decimal keeps sums of many fixed-point values exact before division.
-WIDE = T.DecimalType(30, 2)
-
-
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

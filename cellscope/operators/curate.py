@@ -65,7 +65,3 @@ def curated_quality_for_storage(quality: DataFrame, partitions: int | None = Non
 def distinct_equipment(equipment: DataFrame) -> DataFrame:
     """Equipment snapshot without exact repeats: one row per (area_id, snapshot_date)."""
     return equipment.select(*S.EQUIPMENT_COLUMNS).dropDuplicates(["area_id", "snapshot_date"])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates()

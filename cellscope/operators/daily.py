@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.functions.columns import exact_mean
-from cellscope.operators.curate import curated_quality, distinct_equipment
-from cellscope.operators.weather import daily_weather
 from cellscope.plans.broadcast import broadcast_if_small
 
 
@@ -72,16 +70,3 @@ def join_equipment(quality: DataFrame, equipment: DataFrame) -> DataFrame:
     e = broadcast_if_small(e, what="equipment snapshot")
     q = quality.select("area_id", "measure_date", "total_traffic_gb")
     return q.join(e, "area_id", "left")
-
-
-def national_daily(quality_raw: DataFrame, history: DataFrame) -> DataFrame:
-    """National daily series from the raw tables: curation, weather roll-up and the join."""
-    return daily_network(curated_quality(quality_raw), daily_weather(history))
-
-
-def area_daily(quality_raw: DataFrame, history: DataFrame) -> DataFrame:
-    return daily_network_by_area(curated_quality(quality_raw), daily_weather(history))
-
-
-def current_equipment(equipment_raw: DataFrame) -> DataFrame:
-    return distinct_equipment(equipment_raw)

@@ -62,12 +62,3 @@ def replace_table(df: DataFrame, table_root: str, partition_by: Sequence[str] =
     ).withColumn("committed_at", F.current_timestamp())
     entry.write.mode("append").parquet(_log_path(table_root))
     return spark.read.parquet(data_path)
-
-
-def write_once(df: DataFrame, table_root: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` only when the table has no committed version yet; return the stored rows."""
-    existing = read_latest(df.sparkSession, table_root)
-    if existing is not None:
-        return existing
-    return replace_table(df, table_root, partition_by)
-
