@@ -142,6 +142,7 @@ def monthly_speed_trend(
         .groupBy(calendar_month("weather_date").alias("measure_month"))
         .agg(exact_mean("avg_temperature", 1).alias("period_avg_temperature"))  # one-decimal daily values
     )
+    # At most twelve monthly rows: a bounded broadcast.
     return monthly.join(F.broadcast(temps), "measure_month", "left").select(
         "measure_month", "avg_download_speed", "area_count", "period_avg_temperature"
     )
@@ -190,7 +191,7 @@ def peak_traffic(quality: DataFrame, k: int = 10) -> DataFrame:
     )
     months = with_month.groupBy("peak_year", "peak_month").agg(F.sum("total_traffic_gb").alias("month_traffic_gb"))
     peak = months.orderBy(F.desc_nulls_last("month_traffic_gb"), "peak_year", "peak_month").limit(1)
-    in_peak = with_month.join(F.broadcast(peak), ["peak_year", "peak_month"])
+    in_peak = with_month.join(F.broadcast(peak), ["peak_year", "peak_month"])  # a single row
     per_area = in_peak.groupBy("peak_year", "peak_month", "area_id", "month_traffic_gb").agg(
         F.sum("total_traffic_gb").alias("area_traffic_gb")
     )
