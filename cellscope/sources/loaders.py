@@ -7,6 +7,7 @@ new version and quarantines the rejects beside it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from cellscope import schemas as S
 from cellscope.functions.columns import char_length_over
 from cellscope.sources.store import replace_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -84,9 +87,16 @@ def validate_equipment(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _store(clean: DataFrame, rejected: DataFrame, table_root: str) -> LoadResult:
+    """Write the clean table and the quarantine, and append the load's row counts to a report."""
     stored = replace_table(clean, table_root)
     quarantined = replace_table(rejected, f"{table_root}_rejects")
-    return LoadResult(stored, quarantined, stored.count(), quarantined.count())
+    result = LoadResult(stored, quarantined, stored.count(), quarantined.count())
+    spark = clean.sparkSession
+    spark.createDataFrame(
+        [(table_root, result.loaded_rows, result.rejected_rows)], "table string, loaded_rows bigint, rejected_rows bigint"
+    ).withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{table_root}_load_report")
+    log.info("loaded %s: %d rows, %d rejected", table_root, result.loaded_rows, result.rejected_rows)
+    return result
 
 
 def load_area_master(raw: DataFrame, table_root: str) -> LoadResult:
