@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.columns import decimal_scale, exact_mean
+from cellscope.plans.broadcast import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,8 @@ def _attach(
             lambda a, b: a & b,
             [F.col(lk) == F.col(f"__{other}_{rk}") for lk, rk in zip(rel.left_key, rel.right_key)],
         )
-        out = out.join(renamed, cond, "left")
+        # The "one" side of a many-to-one relationship: broadcast when its size allows.
+        out = out.join(broadcast_if_small(renamed, what=f"{other} rows"), cond, "left")
     return out
 
 
