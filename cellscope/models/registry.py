@@ -55,6 +55,11 @@ class ModelNotFound(KeyError):
     pass
 
 
+# Loaded model objects by (application, artefact folder). A folder is written once per
+# registration and never modified, so a cached object can never be stale.
+_LOADED: dict[tuple, object] = {}
+
+
 @dataclass(frozen=True)
 class ModelVersion:
     model_name: str
@@ -191,6 +196,13 @@ class ModelRegistry:
 
     # -- artefacts and scoring ------------------------------------------------
     def load(self, entry: ModelVersion):
+        """The model object of a version; artefact folders never change, so loads are memoised."""
+        key = (self.spark.sparkContext.applicationId, entry.artefact)
+        if key not in _LOADED:
+            _LOADED[key] = self._load(entry)
+        return _LOADED[key]
+
+    def _load(self, entry: ModelVersion):
         if entry.kind == KIND_BOOSTED:
             return GBTRegressionModel.load(entry.artefact)
         nodes = self.spark.read.parquet(f"{entry.artefact}/nodes").toPandas()  # bounded by the model size
@@ -221,7 +233,10 @@ class ModelRegistry:
         entry = self.get(name, version)
         ensure_importable(self.spark)
         if entry.kind == KIND_BOOSTED:
-            arrays = self.spark.sparkContext.broadcast(boosting.export_nodes(self.spark, entry.artefact))
+            key = (self.spark.sparkContext.applicationId, entry.artefact, "nodes")
+            if key not in _LOADED:
+                _LOADED[key] = boosting.export_nodes(self.spark, entry.artefact)
+            arrays = self.spark.sparkContext.broadcast(_LOADED[key])
             out_type = T.DoubleType()
 
             def evaluate(x: np.ndarray) -> np.ndarray:

@@ -12,6 +12,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellscope import __version__
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -31,13 +33,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     since there every task sees the same disk.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder itself (not the per-application sub-folder Spark adds), so
+    # tables such as the model registry outlive one application.
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -46,10 +50,10 @@ def workspace(spark: SparkSession, source_folder: str, *parts: str) -> str:
     """Folder for the tables a job derives from ``source_folder``.
 
     Outputs of different source folders never mix: the folder name carries a digest of
-    the source path.
+    the source path, and the package version.
     """
     digest = hashlib.sha1(os.path.abspath(source_folder).encode("utf-8")).hexdigest()[:12]
-    base = f"{checkpoint_root(spark)}/cellscope/{digest}"
+    base = f"{checkpoint_root(spark)}/cellscope/{__version__}/{digest}"
     return "/".join([base, *parts]) if parts else base
 
 
