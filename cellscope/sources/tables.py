@@ -46,14 +46,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+WORKSPACE_TAG = "spark.cellscope.workspace"
+
+
 def workspace(spark: SparkSession, source_folder: str, *parts: str) -> str:
     """Folder for the tables a job derives from ``source_folder``.
 
     Outputs of different source folders never mix: the folder name carries a digest of
-    the source path, and the package version.
+    the source path, and the package version. Setting ``spark.cellscope.workspace`` on
+    the session isolates a run: its tables, models and logs go to a separate folder.
     """
     digest = hashlib.sha1(os.path.abspath(source_folder).encode("utf-8")).hexdigest()[:12]
-    base = f"{checkpoint_root(spark)}/cellscope/{__version__}/{digest}"
+    # An optional run tag keeps one run's derived tables (registry included) apart.
+    tag = spark.conf.get(WORKSPACE_TAG, "") or ""
+    base = "/".join(p for p in [checkpoint_root(spark), "cellscope", __version__, tag, digest] if p)
     return "/".join([base, *parts]) if parts else base
 
 
