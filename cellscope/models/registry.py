@@ -29,7 +29,7 @@ from cellscope.models import boosting
 from cellscope.models.iforest import IsolationForestModel, average_path_length, predict_from_score
 from cellscope.sources.store import read_latest, replace_table
 from cellscope.session import ensure_importable
-from cellscope.sources.tables import path_exists
+from cellscope.sources.tables import read_if_present
 
 OUTPUT = "OUTPUT_FEATURE_0"
 KIND_FOREST = "isolation_forest"
@@ -173,9 +173,8 @@ class ModelRegistry:
 
     def default_events(self) -> DataFrame:
         schema = "model_name string, version string, set_at timestamp"
-        if not path_exists(self.spark, self.defaults_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.defaults_path)
+        events = read_if_present(self.spark, self.defaults_path, schema)
+        return events if events is not None else self.spark.createDataFrame([], schema)
 
     def default_version(self, name: str) -> str:
         """Version of the latest set-default event, else the first registered version."""

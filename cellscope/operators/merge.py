@@ -23,7 +23,7 @@ from cellscope import schemas as S
 from cellscope.functions.columns import year_month
 from cellscope.operators.curate import curated_quality_for_storage
 from cellscope.sources import landed as L
-from cellscope.sources.tables import path_exists
+from cellscope.sources.tables import read_if_present
 
 _FILES_SCHEMA = T.StructType(
     [
@@ -78,7 +78,7 @@ class QualityTable:
 
     def initialise(self, raw_history: DataFrame) -> None:
         """Write the curated history as the starting table unless it is already there."""
-        if path_exists(self.spark, self.base_marker):
+        if read_if_present(self.spark, self.base_marker, "created_at timestamp") is not None:
             return
         rows = curated_quality_for_storage(raw_history)
         rows.write.mode("overwrite").partitionBy("year_month").parquet(self.data)
@@ -90,15 +90,15 @@ class QualityTable:
         return self.spark.read.parquet(self.data).select(*S.QUALITY_COLUMNS)
 
     def merged_files(self) -> DataFrame:
-        if not path_exists(self.spark, self.files_log):
-            return self.spark.createDataFrame([], _FILES_SCHEMA)
-        return self.spark.read.schema(_FILES_SCHEMA).parquet(self.files_log)
+        log = read_if_present(self.spark, self.files_log, _FILES_SCHEMA)
+        return log if log is not None else self.spark.createDataFrame([], _FILES_SCHEMA)
 
     def rejected_lines(self) -> DataFrame:
         schema = "file string, line bigint, raw string, reason string"
-        if not path_exists(self.spark, self.rejects):
+        rows = read_if_present(self.spark, self.rejects, schema)
+        if rows is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.rejects).dropDuplicates(["file", "line"])
+        return rows.dropDuplicates(["file", "line"])
 
     def merge_files(self, landed: DataFrame, pattern: str = L.QUALITY_FILE_PATTERN) -> None:
         """Merge the matching landed files that are not yet in the log, exactly once each."""

@@ -155,11 +155,10 @@ class LandedFileLoader:
         self.files = f"{self.root}/files"
 
     def _read(self, path: str, schema: str):
-        from cellscope.sources.tables import path_exists
+        from cellscope.sources.tables import read_if_present
 
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        rows = read_if_present(self.spark, path, schema)
+        return rows if rows is not None else self.spark.createDataFrame([], schema)
 
     def loaded_files(self) -> DataFrame:
         return self._read(self.files, "file_path string, landed_at timestamp, loaded_at timestamp")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellscope.sources.tables import path_exists
+from cellscope.sources.tables import read_if_present
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -31,10 +31,10 @@ def _log_path(table_root: str) -> str:
 
 def latest_version(spark: SparkSession, table_root: str) -> tuple[int, str | None]:
     """Newest committed (version, data folder) of a table, or (0, None) when none exists."""
-    log_path = _log_path(table_root)
-    if not path_exists(spark, log_path):
+    log = read_if_present(spark, _log_path(table_root), _LOG_SCHEMA)
+    if log is None:
         return 0, None
-    row = spark.read.schema(_LOG_SCHEMA).parquet(log_path).orderBy(F.desc("version")).limit(1).collect()
+    row = log.orderBy(F.desc("version")).limit(1).collect()
     if not row:
         return 0, None
     return int(row[0]["version"]), row[0]["path"]

@@ -10,6 +10,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellscope import __version__
@@ -63,9 +64,14 @@ def workspace(spark: SparkSession, source_folder: str, *parts: str) -> str:
     return "/".join([base, *parts]) if parts else base
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through the Hadoop file system of the session, so it works on any store."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """Parquet rows at ``path``, or None when nothing has been written there yet."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        df = reader.parquet(path)
+        df.schema  # resolves the file listing now, so a missing folder is reported here
+        return df
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise

@@ -1,14 +1,19 @@
 """Physical plan checks: pushdown, checked broadcasts and keyed windows."""
 
+import contextlib
+import io
+
 from cellscope.jobs import daily as JD
 from cellscope.jobs import features as JF
 from cellscope.jobs import semantic as JS
 
 
 def _plan(df):
-    """The formatted physical plan text, as ``DataFrame.explain("formatted")`` prints it."""
-    jvm = df.sparkSession._jvm
-    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    """The formatted physical plan text that ``DataFrame.explain("formatted")`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_date_filter_reaches_quality_scan(spark, data_root):
