@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import exact_dedup, mixing, piece_codec
+from cellscope.llm import exact_dedup, language, main_text, mixing, piece_codec, quality
+from cellscope.llm.samples import held_out
 from cellscope.sources.tables import scan_table
 
 
@@ -33,3 +34,29 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes."""
     return mixing.mix(scan_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = scan_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.with_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: A document counts as good from this score on.
+GOOD = 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fold."""
+    docs, labels = scan_table(spark, folder, "documents"), scan_table(spark, folder, "labels")
+    model = quality.fit(docs, labels.where(~held_out()), metadata=["n_chars"])
+    scored = quality.with_quality(docs, model, metadata=["n_chars"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the language labels outside the held-out fold."""
+    docs = scan_table(spark, folder, "documents")
+    model = language.fit(docs.where(~held_out()))
+    found = language.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_accepted")
