@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import exact_dedup, language, main_text, mixing, piece_codec, quality
+from cellscope.llm import exact_dedup, fingerprints, language, main_text, mixing, neighbours, piece_codec, quality, url_filter
 from cellscope.llm.samples import held_out
+from cellscope.session import ensure_importable
 from cellscope.sources.tables import scan_table
 
 
@@ -60,3 +61,55 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.where(~held_out()))
     found = language.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_accepted")
+
+
+def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how like it stays when its second half gives way to the next document."""
+    ensure_importable(spark)
+    docs = scan_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
+    pairs = (
+        neighbours.in_ranges(docs, "doc_id")
+        .withColumn("next_text", F.coalesce(F.lead("text").over(neighbours.window), F.lit("")))
+        .select("_range", "_guest", "_id", "doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    )
+    prints = pairs.select(
+        "_range",
+        "_guest",
+        "_id",
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.fingerprint("text").alias("fingerprint"),
+        fingerprints.fingerprint("edited").alias("edited_fingerprint"),
+    )
+    return (
+        prints.withColumn("next", F.lead("fingerprint").over(neighbours.window))
+        .where(~F.col("_guest"))
+        .select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            "fingerprint",
+            "edited_fingerprint",
+            fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+            fingerprints.likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
+        )
+    )
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Words of host names that label a URL as unwanted for training: gambling, pills, adult, adverts and spam.
+UNWANTED_WORDS = ["ads", "adult", "bet", "bets", "casino", "gambling", "pills", "poker", "porn", "spam", "tracker", "viagra", "xxx"]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl may use each page's URL."""
+    pages = scan_table(spark, folder, "pages").select("page_id", "url")
+    words = F.split(url_filter.host_of(F.col("url")), "[.-]")
+    unwanted = F.arrays_overlap(words, F.array(*[F.lit(w) for w in UNWANTED_WORDS])).cast("int")
+    labelled = pages.where(F.col("url").isNotNull()).select("url", unwanted.alias("unwanted"))
+    judged = url_filter.judge(pages, URL_RULES, labelled)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "url_score")
