@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import exact_dedup, fingerprints, language, main_text, mixing, neighbours, piece_codec, quality, url_filter
+from cellscope.llm import exact_dedup, fingerprints, language, main_text, mixing, neighbours, piece_codec, quality, substring_dedup, url_filter
 from cellscope.llm.samples import held_out
 from cellscope.session import ensure_importable
 from cellscope.sources.tables import scan_table
@@ -113,3 +113,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labelled = pages.where(F.col("url").isNotNull()).select("url", unwanted.alias("unwanted"))
     judged = url_filter.judge(pages, URL_RULES, labelled)
     return judged.select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 or more words that occur earlier."""
+    kept = substring_dedup.without_repeats(scan_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
