@@ -27,6 +27,20 @@ def normalised(text: str):
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def smallest_ids(rows: DataFrame, key: list[str], runs: int) -> DataFrame:
+    """For every key and run: the smallest ``doc_id`` of the key in all runs, and its number of rows."""
+    leaves = rows.groupBy(*key, "run").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    merged, width = leaves, runs
+    while width > 1:
+        merged = (
+            merged.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
+            .groupBy(*key, "run")
+            .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        )
+        width = -(-width // FAN_IN)
+    return leaves.select(*key, "run").join(merged.drop("run"), key)
+
+
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", runs: int | None = None) -> DataFrame:
     """One row per document: its id, the id that stays, the size of its group, whether it stays, and the digest."""
     runs = runs or 4 * shuffle_partitions(docs)
@@ -40,16 +54,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         )
     )
     key = ["digest", "proof"]
-    leaves = rows.groupBy(*key, "run").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    merged, width = leaves, runs
-    while width > 1:
-        merged = (
-            merged.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
-            .groupBy(*key, "run")
-            .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        )
-        width = -(-width // FAN_IN)
-    answers = leaves.select(*key, "run").join(merged.drop("run"), key)
+    answers = smallest_ids(rows, key, runs)
     same_id = Window.partitionBy(*key, "run", "doc_id").orderBy("doc_id")
     return (
         rows.withColumn("nth", F.row_number().over(same_id))

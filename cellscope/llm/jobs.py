@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import exact_dedup, fingerprints, language, main_text, mixing, neighbours, piece_codec, quality, substring_dedup, url_filter
+from cellscope.llm import exact_dedup, fingerprints, jaccard_join, language, main_text, mixing, neighbours, piece_codec, quality, substring_dedup, url_filter
 from cellscope.llm.samples import held_out
 from cellscope.session import ensure_importable
 from cellscope.sources.tables import scan_table
@@ -119,3 +119,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 20 or more words that occur earlier."""
     kept = substring_dedup.without_repeats(scan_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 90 % or more, directly or through others."""
+    return jaccard_join.similar_groups(scan_table(spark, folder, "documents"), shingle=3, percent=90)
