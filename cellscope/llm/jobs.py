@@ -16,8 +16,9 @@ from cellscope.sources.tables import scan_table
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     model = piece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    docs = scan_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = piece_codec.with_decoded_text(piece_codec.with_token_ids(docs, model).drop("text"), model)
+    ensure_importable(spark)
+    docs = scan_table(spark, folder, "documents")
+    coded = docs.select("doc_id", piece_codec.round_trip(F.coalesce("text", F.lit("")), model).alias("coded")).select("doc_id", "coded.*")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return coded.select(
         "doc_id",

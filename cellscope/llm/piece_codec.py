@@ -27,9 +27,11 @@ from cellscope.session import ensure_importable
 
 SPACE = "▁"
 #: Bounds of the per-process memos; a full memo starts afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 250_000
 MAX_PAIRS = 400_000
 MAX_MEMO_CHARS = 64
+#: Rows whose ids are handed on at once.
+ROWS = 500
 
 codecs.register_error("piece_bytes", lambda err: ("�", err.start + 1))
 
@@ -169,6 +171,10 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def _column(values: list) -> pd.Series:
+    return pd.Series(values, dtype=object)
+
+
 def encoded(text: Column, model: bytes) -> Column:
     """Token ids of a text column."""
 
@@ -176,7 +182,8 @@ def encoded(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = codec_of(model)
         for texts in batches:
-            yield pd.Series([None if t is None else codec.encode(t) for t in texts], dtype=object)
+            for at in range(0, len(texts), ROWS):
+                yield _column([None if t is None else codec.encode(t) for t in texts.iloc[at : at + ROWS]])
 
     return encode(text)
 
@@ -188,11 +195,25 @@ def decoded(ids: Column, model: bytes) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = codec_of(model)
         for rows in batches:
-            yield pd.Series([None if r is None else codec.decode(r.tolist()) for r in rows], dtype=object)
+            yield _column([None if r is None else codec.decode(r.tolist()) for r in rows])
 
     return decode(ids)
 
 
+def round_trip(text: Column, model: bytes) -> Column:
+    """Token ids of a text column and the text decoded from them, in one pass over the data."""
+
+    @F.pandas_udf("token_ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = codec_of(model)
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                ids = [None if t is None else codec.encode(t) for t in texts.iloc[at : at + ROWS]]
+                yield pd.DataFrame({"token_ids": _column(ids), "decoded": _column([None if r is None else codec.decode(r.tolist()) for r in ids])})
+
+    return both(text)
+
+
 def with_token_ids(docs: DataFrame, model: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with a column of token ids; a column of that name is replaced."""
     ensure_importable(docs.sparkSession)
