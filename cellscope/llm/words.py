@@ -50,13 +50,19 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every window of ``size`` consecutive words; none if there are fewer words."""
     if words.size < size:
         return np.empty(0, np.uint64)
-    n = words.size - size + 1
-    total, factor = np.zeros(n, np.uint64), np.uint64(1)
-    with np.errstate(over="ignore"):
-        for k in range(size):
-            total += words[k : k + n] * factor
-            factor *= _STEP
-    return mixed(total)
+    # Windows of 1, 2, 4, ... words double up; those that make up ``size`` are joined.
+    total, done, part, width, factor = None, 0, words, 1, int(_STEP)
+    shift = 1
+    while True:
+        if size & width:
+            n = words.size - done - width + 1
+            total = part[:n] if total is None else total[:n] + part[done : done + n] * np.uint64(shift)
+            done += width
+            shift = shift * factor % 2**64
+        if done == size:
+            return mixed(total)
+        part = part[:-width] + part[width:] * np.uint64(factor)
+        width, factor = 2 * width, factor * factor % 2**64
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
