@@ -73,7 +73,7 @@ def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
     pairs = (
         neighbours.in_ranges(docs, "doc_id")
-        .withColumn("next_text", F.coalesce(F.lead("text").over(neighbours.window), F.lit("")))
+        .withColumn("next_text", F.coalesce(F.lead("text").over(neighbours.window()), F.lit("")))
         .select("_range", "_guest", "_id", "doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"))
     )
     prints = pairs.select(
@@ -87,7 +87,7 @@ def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.fingerprint("edited").alias("edited_fingerprint"),
     )
     return (
-        prints.withColumn("next", F.lead("fingerprint").over(neighbours.window))
+        prints.withColumn("next", F.lead("fingerprint").over(neighbours.window()))
         .where(~F.col("_guest"))
         .select(
             "doc_id",

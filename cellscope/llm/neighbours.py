@@ -2,17 +2,19 @@
 
 Rows are dealt into ranges of ids, and each range also gets a copy of the first row of the
 next one that has rows (the last range that of the first), marked as a guest. Any ``lead``
-over ``window`` then sees a row's successor, however many ranges there are.
+over ``window()`` then sees a row's successor, however many ranges there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellscope.llm.storage import shuffle_partitions
 
-window = Window.partitionBy("_range").orderBy("_guest", F.col("_id").asc_nulls_first())
+def window() -> WindowSpec:
+    """The order in which ``lead`` finds a row's successor."""
+    return Window.partitionBy("_range").orderBy("_guest", F.col("_id").asc_nulls_first())
 
 
 def in_ranges(rows: DataFrame, row_id: str, ranges: int | None = None) -> DataFrame:

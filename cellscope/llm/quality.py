@@ -26,7 +26,7 @@ from cellscope.session import ensure_importable
 
 WORD_BUCKETS = 2048
 #: Labelled rows of each kind that the model learns from.
-SAMPLE = 4000
+SAMPLE = 2000
 
 _GROUPS = np.zeros((256, 8), np.float32)
 _GROUPS[ord("a") : ord("z") + 1, 0] = 1
