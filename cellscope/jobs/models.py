@@ -9,6 +9,7 @@ model is fitted once per data version rather than once per question.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from cellscope.jobs import daily as JD
 from cellscope.jobs.features import DEFAULT_AS_OF
 from cellscope.models import boosting, iforest
 from cellscope.models import registry as R
-from cellscope.models import scoring_sql as Q
 from cellscope.models.evaluation import regression_metrics as error_metrics
 from cellscope.operators import features as FT
 from cellscope.plans.ranking import top_k
@@ -256,20 +256,38 @@ def regression_metrics(spark: SparkSession, folder: str, as_of: dt.date = DEFAUL
     return error_metrics(recent_forecast(spark, folder, as_of), "actual_gb", "predicted_gb")
 
 
+def with_sql_prediction(reg: R.ModelRegistry, rows: DataFrame, model: str, features: Sequence[str], kind: str) -> DataFrame:
+    """``rows`` with ``output``, computed by calling the model's SQL function in a SQL expression."""
+    call = f"{reg.register_sql_function(model, VERSION)}({', '.join(features)}).output_feature_0"
+    return rows.withColumn("output", F.expr(call).cast(kind))
+
+
 def recent_forecast_sql(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The recent forecast as a SQL worksheet computes it, scoring through the SQL model function."""
+    """The recent forecast, scored through the SQL model function."""
     nat = national(spark, folder)
     reg, _, _ = traffic_model(spark, folder, nat=nat)
-    fn = reg.register_sql_function(TRAFFIC_MODEL, VERSION)
-    return Q.run_sql(spark, Q.RECENT_FORECAST_SQL, nat, fn, as_of)
+    scored = with_sql_prediction(reg, FT.recent_features(nat, as_of), TRAFFIC_MODEL, TRAFFIC_FEATURES, "double")
+    newest = Window.orderBy(F.desc("measure_date"))  # at most 31 daily rows
+    return scored.select(
+        "measure_date",
+        F.col(TARGET).alias("actual_gb"),
+        F.col("output").alias("predicted_gb"),
+        F.abs(F.col(TARGET) - F.col("output")).alias("error_gb"),
+        F.row_number().over(newest).cast("int").alias("position"),
+    )
 
 
 def recent_anomalies_sql(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The recent anomaly flags as a SQL worksheet computes them, through the SQL model function."""
+    """The recent anomaly flags, scored through the SQL model function."""
     nat = national(spark, folder)
     reg, _ = anomaly_model(spark, folder, nat=nat)
-    fn = reg.register_sql_function(ANOMALY_MODEL, VERSION)
-    return Q.run_sql(spark, Q.RECENT_ANOMALIES_SQL, nat, fn, as_of)
+    scored = with_sql_prediction(reg, FT.trailing_days(nat, as_of, 30), ANOMALY_MODEL, ANOMALY_FEATURES, "int")
+    newest = Window.orderBy(F.desc("measure_date"))  # at most 31 daily rows
+    return scored.select(
+        "measure_date", "call_drop_rate", "precipitation_mm", "wind_speed_kmh", F.col("output").alias("prediction"),
+        F.when(F.col("output") == -1, LABELS[-1]).when(F.col("output") == 1, LABELS[1]).alias("anomaly_label"),
+        F.row_number().over(newest).cast("int").alias("position"),
+    )
 
 
 def errors_vs_anomalies(spark: SparkSession, folder: str, error_threshold_quantile: float = 0.9) -> DataFrame:

@@ -177,10 +177,12 @@ class ModelRegistry:
         return events if events is not None else self.spark.createDataFrame([], schema)
 
     def default_version(self, name: str) -> str:
-        """Version of the latest set-default event, else the first registered version."""
+        """Version of the latest set-default event whose version still exists, else the first registered version."""
         name_u = name.upper()
+        existing = self.table().select("model_name", "version").distinct()
         latest = (
             self.default_events().filter(F.col("model_name") == name_u)
+            .join(existing, ["model_name", "version"], "left_semi")
             .agg(F.max_by("version", "set_at").alias("v")).collect()[0]["v"]
         )
         if latest:

@@ -106,7 +106,7 @@ METRICS = (
 )
 
 NETWORK_MODEL = SemanticModel(
-    name="telecom_analyst",
+    name="network_quality_model",
     tables=TABLES,
     relationships=RELATIONSHIPS,
     facts=FACTS,

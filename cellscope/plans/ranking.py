@@ -14,10 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellscope.sources.tables import checkpoint_root
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order``; ``order`` must be a total order (add a unique tie-break)."""
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample and may differ between runs of the plan, so the dealt
+    # rows are stored once; numbering and counting then see the same partitions.
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

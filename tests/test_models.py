@@ -92,9 +92,8 @@ def _national(spark, days=80):
     return spark.createDataFrame(rows, ", ".join(f"{c} {'date' if c == 'measure_date' else 'double'}" for c in cols))
 
 
-def test_sql_worksheet_scoring_equals_dataframe_scoring(spark, scratch):
-    from cellscope.jobs.models import ANOMALY_FEATURES, TRAFFIC_FEATURES
-    from cellscope.models import scoring_sql as Q
+def test_sql_function_scoring_equals_dataframe_scoring(spark, scratch):
+    from cellscope.jobs.models import ANOMALY_FEATURES, TRAFFIC_FEATURES, with_sql_prediction
     from cellscope.operators import features as FT
 
     nat = _national(spark)
@@ -107,17 +106,16 @@ def test_sql_worksheet_scoring_equals_dataframe_scoring(spark, scratch):
     reg.register("forest", "v1", R.KIND_FOREST, R.save_forest(spark, forest), ANOMALY_FEATURES, "t", {})
 
     via_df = reg.run(FT.recent_features(nat, as_of), "traffic", "v1")
-    via_sql = Q.run_sql(spark, Q.RECENT_FORECAST_SQL, nat, reg.register_sql_function("traffic", "v1"), as_of)
+    via_sql = with_sql_prediction(reg, FT.recent_features(nat, as_of), "traffic", TRAFFIC_FEATURES, "double")
     a = {r.measure_date: r.output_feature_0 for r in via_df.collect()}
-    b = {r.measure_date: r.predicted_gb for r in via_sql.collect()}
+    b = {r.measure_date: r.output for r in via_sql.collect()}
     assert a.keys() == b.keys() and len(a) == 31
     assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
     assert any(v is None for v in a.values())  # days without weather score to null
 
     rows = FT.trailing_days(nat, as_of, 30)
     flags_df = {r.measure_date: r.output_feature_0 for r in reg.run(rows, "forest", "v1").collect()}
-    flags_sql = {r.measure_date: r.prediction for r in
-                 Q.run_sql(spark, Q.RECENT_ANOMALIES_SQL, nat, reg.register_sql_function("forest", "v1"), as_of).collect()}
+    flags_sql = {r.measure_date: r.output for r in with_sql_prediction(reg, rows, "forest", ANOMALY_FEATURES, "int").collect()}
     assert flags_df == flags_sql
 
 

@@ -45,3 +45,13 @@ def test_global_position_matches_brute_force(spark):
     assert got == {k: i + 1 for i, (k, _) in enumerate(expect)}
     top = top_k(df, [F.desc_nulls_last("v"), F.asc("k")], 5).orderBy("rank").collect()
     assert [r.k for r in top] == [k for k, _ in expect[:5]]
+
+
+def test_global_position_keeps_every_row_of_wide_tables(spark, scratch):
+    from cellscope.plans.ranking import global_position
+
+    wide = spark.range(200_000).select(F.xxhash64("id").alias("k"), "id", F.repeat(F.sha2(F.col("id").cast("string"), 256), 3).alias("more"))
+    wide.write.parquet(f"{scratch}/wide")
+    found = global_position(spark.read.parquet(f"{scratch}/wide"), [F.col("k"), F.col("id")])
+    found = found.agg(F.count(F.lit(1)), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(found) == (200_000, 200_000, 1, 200_000)
