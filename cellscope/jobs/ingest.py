@@ -71,18 +71,18 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def merge_quality_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every matching landed file into the curated history, each file once."""
     table = QualityTable(spark, workspace(spark, folder, "network_quality_merged"))
-    table.initialise(scan_table(spark, folder, S.NETWORK_QUALITY))
+    table.merge_history(scan_table(spark, folder, S.NETWORK_QUALITY))
     table.merge_files(landed_files(spark, folder))
     return table.current()
 
 
 def ingest_quality_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed files into a merged quality table (restartable) and return the table."""
-    from cellscope.streaming.ingest import landed_stream, run_ingest
+    from cellscope.streaming.ingest import landed_stream, queue_arrivals, run_ingest
 
     root = workspace(spark, folder, "network_quality_streamed")
     table = QualityTable(spark, root)
-    table.initialise(scan_table(spark, folder, S.NETWORK_QUALITY))
-    stream = landed_stream(spark, folder, glob=f"{S.LANDED_FILES}.parquet")
-    run_ingest(stream, table, f"{root}/_stream_checkpoint")
+    table.merge_history(scan_table(spark, folder, S.NETWORK_QUALITY))
+    queue_arrivals(landed_files(spark, folder), f"{root}/arrivals")
+    run_ingest(landed_stream(spark, f"{root}/arrivals"), table, f"{root}/_stream_checkpoint")
     return table.current()

@@ -141,7 +141,7 @@ def traffic_model(spark: SparkSession, folder: str, refit: bool = False, nat: Da
         entry = reg.register(
             TRAFFIC_MODEL, VERSION, R.KIND_BOOSTED, R.save_boosted(model), TRAFFIC_FEATURES,
             "Boosted regression trees for national daily traffic (GB)",
-            {"test_mae": m["mae"] or 0.0, "test_rmse": m["rmse"] or 0.0}, fp,
+            {f"test_{k}": v for k, v in m.asDict().items() if v is not None}, fp,
         )
     return reg, entry, feats
 
@@ -291,10 +291,10 @@ def recent_anomalies_sql(spark: SparkSession, folder: str, as_of: dt.date = DEFA
 
 
 def errors_vs_anomalies(spark: SparkSession, folder: str, error_threshold_quantile: float = 0.9) -> DataFrame:
-    """Test days with forecast error, error bucket, and the anomaly model's score and flag.
+    """The test days with the largest forecast errors beside the anomaly model's score and flag.
 
-    A day is a 'large_error' day when its absolute error is at or above the given
-    quantile of test errors. Rows are sorted by error, largest first.
+    A day is kept when its absolute error is at or above the given quantile of test
+    errors. ``position`` counts from the largest error.
     """
     forecast = train_traffic_model(spark, folder).withColumn(
         "error_gb", F.abs(F.col("actual_gb") - F.col("predicted_gb"))
@@ -306,8 +306,8 @@ def errors_vs_anomalies(spark: SparkSession, folder: str, error_threshold_quanti
         .withColumn("_k", F.lit(1))
         .join(F.broadcast(cut.withColumn("_k", F.lit(1))), "_k")  # one-row threshold
     )
-    return joined.select(
-        "measure_date", "actual_gb", "predicted_gb", "error_gb",
-        F.when(F.col("error_gb") >= F.col("_q"), F.lit("large_error")).otherwise(F.lit("normal_error")).alias("error_bucket"),
-        "score", "is_anomaly",
+    largest = Window.orderBy(F.desc("error_gb"), "measure_date")  # one row per test day
+    return joined.where(F.col("error_gb") >= F.col("_q")).select(
+        "measure_date", "actual_gb", "predicted_gb", "error_gb", "score", "is_anomaly",
+        F.row_number().over(largest).cast("int").alias("position"),
     )

@@ -2,8 +2,7 @@
 
 Fitting: every tree draws up to ``max_samples`` rows without replacement, chosen by
 the smallest ``xxhash64(key, seed, tree)`` values, so the sample never depends on how
-rows are partitioned. On large inputs a hash-selected pool of a bounded number of
-rows is taken first, so rows are never copied once per tree. Each tree is grown in
+rows are partitioned. All rows take part for every tree. Each tree is grown in
 its own ``applyInPandas`` group (at most ``max_samples`` rows) on a random subset of
 the features, with random split values between the node's minimum and maximum and a
 height limit of ceil(log2(sample size)).
@@ -125,7 +124,6 @@ def fit(
     contamination: float = 0.05,
     max_features: float = 0.8,
     seed: int = 42,
-    pool_factor: int = 4,
 ) -> IsolationForestModel:
     """Fit on the rows of ``df``; ``key`` identifies a row for hash sampling."""
     features = tuple(features)
@@ -137,15 +135,14 @@ def fit(
     height_limit = int(math.ceil(math.log2(max(psi, 2))))
     n_feat = max(1, int(max_features * len(features)))
 
-    # Bounded pool: when n is large only about pool_factor x trees x psi rows take part.
-    pool_fraction = min(1.0, pool_factor * n_estimators * psi / n)
-    keyed = data.withColumn("_h", F.xxhash64(F.col("_key"), F.lit(seed)))
-    pool = keyed if pool_fraction >= 1.0 else keyed.filter(
-        (F.pmod(F.col("_h"), F.lit(1 << 30)) / F.lit(float(1 << 30))) < F.lit(pool_fraction)
+    # A tree takes its psi lowest hashes. A row is copied only for trees in which its hash is
+    # below the bound that about eight times as many rows meet, so the sample stays the same.
+    bound = int(min(1.0, 8 * psi / n) * (2**64 - 2**12)) - 2**63
+    trees = F.filter(
+        F.sequence(F.lit(0), F.lit(n_estimators - 1)),
+        lambda tree: F.xxhash64(F.col("_key"), F.lit(seed), tree) <= F.lit(bound) if 8 * psi < n else F.lit(True),
     )
-    per_tree = pool.select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_estimators - 1))).alias("tree"), "_key", *features
-    ).withColumn("_th", F.xxhash64(F.col("_key"), F.lit(seed), F.col("tree")))
+    per_tree = data.select(F.explode(trees).alias("tree"), "_key", *features).withColumn("_th", F.xxhash64(F.col("_key"), F.lit(seed), F.col("tree")))
     ranked = per_tree.withColumn(
         "_r", F.row_number().over(Window.partitionBy("tree").orderBy("_th", "_key"))
     ).filter(F.col("_r") <= psi)

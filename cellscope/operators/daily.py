@@ -1,7 +1,7 @@
 """Daily series of network quality beside the national weather.
 
 The quality table is aggregated to its target grain *before* it meets the weather, and
-the weather side is one row per calendar day, so it is broadcast after a size check.
+the weather side is one row per calendar day, so it is always small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.functions.columns import exact_mean
-from cellscope.plans.broadcast import broadcast_if_small
 
 
 def weather_features(weather: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def daily_network(quality: DataFrame, weather: DataFrame, by: Sequence[str] = ()
     keys = [*by, "measure_date"]
     means = [exact_mean(m, S.MEASURE_SCALE[m]).alias(m) for m in S.DAILY_MEASURES]
     per_day = quality.groupBy(*keys).agg(*means)
-    feats = broadcast_if_small(weather_features(weather), what="daily weather")
+    feats = F.broadcast(weather_features(weather))
     out = per_day.join(feats, "measure_date", "left")
     return out.select(*by, *S.DAILY_COLUMNS)
 
@@ -44,13 +43,13 @@ def daily_network_by_area(quality: DataFrame, weather: DataFrame) -> DataFrame:
     q = quality.select(
         "area_id", "measure_date", *[F.col(m).cast("double").alias(m) for m in S.DAILY_MEASURES]
     )
-    feats = broadcast_if_small(weather_features(weather), what="daily weather")
+    feats = F.broadcast(weather_features(weather))
     return q.join(feats, "measure_date", "left").select("area_id", *S.DAILY_COLUMNS)
 
 
 def join_weather(quality: DataFrame, weather: DataFrame) -> DataFrame:
     """Every current quality row with all eight weather measures of its date (left join)."""
-    w = broadcast_if_small(weather.withColumnRenamed("weather_date", "measure_date"), what="daily weather")
+    w = F.broadcast(weather.withColumnRenamed("weather_date", "measure_date"))
     q = quality.select("area_id", "measure_date", "region_name", "total_traffic_gb", "call_drop_rate")
     return q.join(w, "measure_date", "left").select(
         "area_id",
@@ -67,6 +66,5 @@ def join_equipment(quality: DataFrame, equipment: DataFrame) -> DataFrame:
     e = equipment.select(
         "area_id", "base_station_count", "max_capacity_gbps", "current_load_pct", "equipment_status"
     )
-    e = broadcast_if_small(e, what="equipment snapshot")
     q = quality.select("area_id", "measure_date", "total_traffic_gb")
     return q.join(e, "area_id", "left")

@@ -3,102 +3,133 @@
 Rule: per (area_id, measure_date) the row with the greatest stamp wins. History rows
 are stamped with ``loaded_at``, landed rows with their file's ``landed_at``; on equal
 stamps a landed row beats a history row, and among landed rows the later file path,
-then the greater line number wins. The rule is a total order, so merging is
-idempotent and independent of the order in which files arrive.
-
-The stored table is partitioned by year-month. A merge rewrites only the months its
-new rows touch (dynamic partition overwrite), after materialising the merged months
-with a reliable checkpoint, and records the merged files in a log. A file already in
-the log is never merged again; a merge that stopped before logging its files is
-simply redone, which the rule makes harmless.
+then the greater line number wins. Each stored row keeps its rank (stamp, kind, file
+and line), so the rule holds across merges: any split and order of the files, and of
+new history rows, gives the same table.
+
+A merge writes the months it touches to new folders and then appends one entry per month
+to a commit log; readers take each month's newest committed folder. A merge that stops
+before its entry leaves the table as it was and is simply redone. Folders that are no
+longer current stay for readers that still use them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellscope import schemas as S
 from cellscope.functions.columns import year_month
-from cellscope.operators.curate import curated_quality_for_storage
 from cellscope.sources import landed as L
 from cellscope.sources.tables import read_if_present
 
-_FILES_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("merged_at", T.TimestampType()),
-    ]
+_FILES_SCHEMA = "file_path string, landed_at timestamp, merged_at timestamp"
+_COMMITS_SCHEMA = "number bigint, merge string, year_month string"
+_MARKS_SCHEMA = "year_month string, n_rows bigint, digest decimal(38,0)"
+_TYPES = dict(S.QUALITY_MEASURES) | {"measure_date": "date"}
+_STORED_SCHEMA = ", ".join(
+    [f"{c} {t if isinstance(t := _TYPES.get(c, 'string'), str) else t.simpleString()}" for c in S.QUALITY_FILE_COLUMNS]
+    + ["_rank struct<stamp: timestamp, landed: int, file: string, line: bigint>", "merge string", "year_month string"]
 )
-
 _VALUE_COLUMNS = [c for c in S.QUALITY_FILE_COLUMNS if c not in ("area_id", "measure_date")]
 
 
+def _ranked(rows: DataFrame, stamp: str, landed: int, file: Column, line: Column) -> DataFrame:
+    rank = F.struct(
+        F.col(stamp).alias("stamp"), F.lit(landed).alias("landed"), file.alias("file"), line.cast("bigint").alias("line")
+    )
+    return rows.select(*[F.col(c).cast(_TYPES.get(c, "string")) for c in S.QUALITY_FILE_COLUMNS], rank.alias("_rank"))
+
+
+def ranked_history(history: DataFrame) -> DataFrame:
+    return _ranked(history, "loaded_at", 0, F.lit(""), F.lit(0))
+
+
+def ranked_deliveries(landed_rows: DataFrame) -> DataFrame:
+    return _ranked(landed_rows, "landed_at", 1, F.col("file"), F.col("line"))
+
+
+def winners(ranked: DataFrame) -> DataFrame:
+    """The row of the greatest rank per area and day, with its rank."""
+    best = ranked.groupBy("area_id", "measure_date").agg(F.max_by(F.struct(*_VALUE_COLUMNS, "_rank"), F.col("_rank")).alias("_w"))
+    return best.select("area_id", "measure_date", "_w.*").select(*S.QUALITY_FILE_COLUMNS, "_rank")
+
+
+def quality_rows(ranked: DataFrame) -> DataFrame:
+    return ranked.withColumn("loaded_at", F.col("_rank.stamp")).select(*S.QUALITY_COLUMNS)
+
+
 def merge_deliveries(history: DataFrame, landed_rows: DataFrame) -> DataFrame:
     """Merge current history rows with parsed landed rows (file, line, landed_at, 11 columns)."""
-    hist = history.select(
-        *S.QUALITY_FILE_COLUMNS,
-        F.struct(
-            F.col("loaded_at").alias("stamp"),
-            F.lit(0).alias("source"),
-            F.lit("").alias("file"),
-            F.lit(0).cast("bigint").alias("line"),
-        ).alias("_rank"),
-    )
-    new = landed_rows.select(
-        *S.QUALITY_FILE_COLUMNS,
-        F.struct(
-            F.col("landed_at").alias("stamp"),
-            F.lit(1).alias("source"),
-            F.col("file").alias("file"),
-            F.col("line").cast("bigint").alias("line"),
-        ).alias("_rank"),
-    )
-    both = hist.unionByName(new)
-    winner = both.groupBy("area_id", "measure_date").agg(
-        F.max_by(F.struct(*_VALUE_COLUMNS, F.col("_rank.stamp").alias("loaded_at")), F.col("_rank")).alias("_w")
-    )
-    return winner.select(
-        "measure_date", "area_id", *[F.col(f"_w.{c}").alias(c) for c in _VALUE_COLUMNS], F.col("_w.loaded_at")
-    ).select(*S.QUALITY_COLUMNS)
+    return quality_rows(winners(ranked_history(history).unionByName(ranked_deliveries(landed_rows))))
 
 
 class QualityTable:
-    """The merged quality table and its file log under one folder."""
+    """The merged quality table and its logs under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data = f"{self.root}/data"
+        self.commits = f"{self.root}/_commits"
         self.files_log = f"{self.root}/_files"
-        self.base_marker = f"{self.root}/_base"
+        self.history_log = f"{self.root}/_history"
         self.rejects = f"{self.root}/_rejects"
 
-    def initialise(self, raw_history: DataFrame) -> None:
-        """Write the curated history as the starting table unless it is already there."""
-        if read_if_present(self.spark, self.base_marker, "created_at timestamp") is not None:
+    def _log(self, path: str, schema: str) -> DataFrame:
+        rows = read_if_present(self.spark, path, schema)
+        return rows if rows is not None else self.spark.createDataFrame([], schema)
+
+    def _stored(self, months: Sequence[str | None] | None = None) -> DataFrame:
+        """Ranked rows of the given months, or of all."""
+        newest = self._log(self.commits, _COMMITS_SCHEMA).groupBy("year_month").agg(F.max_by("merge", "number").alias("merge"))
+        paths = [
+            f"{self.data}/merge={r.merge}/year_month={r.year_month or '__HIVE_DEFAULT_PARTITION__'}"
+            for r in newest.collect()  # one row per calendar month
+            if months is None or r.year_month in months
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], _STORED_SCHEMA).drop("merge", "year_month")
+        rows = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.data).parquet(*paths)
+        return rows.drop("merge", "year_month")
+
+    def _merge(self, ranked: DataFrame, months: Sequence[str | None]) -> None:
+        if not months:
             return
-        rows = curated_quality_for_storage(raw_history)
-        rows.write.mode("overwrite").partitionBy("year_month").parquet(self.data)
-        self.spark.range(1).select(F.current_timestamp().alias("created_at")).write.mode("overwrite").parquet(
-            self.base_marker
+        merged = winners(self._stored(months).unionByName(ranked)).withColumn("year_month", year_month("measure_date"))
+        merge = uuid.uuid4().hex
+        merged.repartitionByRange("year_month", "area_id").write.partitionBy("year_month").parquet(f"{self.data}/merge={merge}")
+        number = (self._log(self.commits, _COMMITS_SCHEMA).agg(F.max("number")).first()[0] or 0) + 1
+        entries = self.spark.createDataFrame([(number, merge, month) for month in months], _COMMITS_SCHEMA)
+        # One file, so the months of a merge become current together.
+        entries.coalesce(1).write.mode("append").parquet(self.commits)
+
+    def merge_history(self, history: DataFrame) -> None:
+        """Merge the months of the history whose rows changed since they were last merged."""
+        content = F.xxhash64("area_id", "measure_date", "loaded_at").cast("decimal(20,0)")
+        marks = history.groupBy(year_month("measure_date").alias("year_month")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum(content).cast("decimal(38,0)").alias("digest")
         )
+        known = {tuple(r) for r in self._log(self.history_log, _MARKS_SCHEMA).distinct().collect()}
+        changed = [tuple(r) for r in marks.collect() if tuple(r) not in known]  # one row per calendar month
+        if not changed:
+            return
+        months = [month for month, _, _ in changed]
+        touched = F.coalesce(year_month("measure_date"), F.lit("")).isin([month or "" for month in months])
+        self._merge(ranked_history(history.where(touched)), months)
+        self.spark.createDataFrame(changed, _MARKS_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_log)
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.data).select(*S.QUALITY_COLUMNS)
+        return quality_rows(self._stored())
 
     def merged_files(self) -> DataFrame:
-        log = read_if_present(self.spark, self.files_log, _FILES_SCHEMA)
-        return log if log is not None else self.spark.createDataFrame([], _FILES_SCHEMA)
+        return self._log(self.files_log, _FILES_SCHEMA)
 
     def rejected_lines(self) -> DataFrame:
-        schema = "file string, line bigint, raw string, reason string"
-        rows = read_if_present(self.spark, self.rejects, schema)
-        if rows is None:
-            return self.spark.createDataFrame([], schema)
-        return rows.dropDuplicates(["file", "line"])
+        return self._log(self.rejects, "file string, line bigint, raw string, reason string").dropDuplicates(["file", "line"])
 
     def merge_files(self, landed: DataFrame, pattern: str = L.QUALITY_FILE_PATTERN) -> None:
         """Merge the matching landed files that are not yet in the log, exactly once each."""
@@ -111,19 +142,8 @@ class QualityTable:
         parsed = L.parse_quality_lines(L.landed_lines(new_files)).checkpoint(eager=True)
         good = L.good_quality_rows(parsed)
         L.rejected_quality_rows(parsed).write.mode("append").parquet(self.rejects)
-
-        months = good.select(year_month("measure_date").alias("year_month")).distinct()
-        base = self.spark.read.parquet(self.data).join(F.broadcast(months), "year_month", "left_semi")
-        merged = merge_deliveries(base.select(*S.QUALITY_COLUMNS), good)
-        merged = merged.withColumn("year_month", year_month("measure_date"))
-        # Cut the lineage to the folder being overwritten before replacing its months.
-        merged = merged.repartition("year_month", "area_id").checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year_month")
-            .parquet(self.data)
-        )
+        months = [r[0] for r in good.select(year_month("measure_date")).distinct().collect()]
+        self._merge(ranked_deliveries(good), months)
         new_files.select("file_path", "landed_at", F.current_timestamp().alias("merged_at")).write.mode(
             "append"
         ).parquet(self.files_log)

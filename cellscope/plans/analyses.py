@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.functions.columns import calendar_month, calendar_year, exact_mean, unscaled, unscaled_ratio
-from cellscope.plans.broadcast import broadcast_if_small
 from cellscope.plans.ranking import global_position, top_k
 
 QUALITY_MEANS = [
@@ -57,9 +56,7 @@ def bucket_quality(tagged: DataFrame) -> DataFrame:
 
 def rain_vs_dry(quality: DataFrame, weather: DataFrame, threshold_mm: float = 1.0) -> DataFrame:
     """Quality on wet days (rainfall >= threshold) against dry days; days without rainfall apart."""
-    rain = broadcast_if_small(
-        weather.select(F.col("weather_date").alias("measure_date"), "avg_rainfall"), what="daily rainfall"
-    )
+    rain = F.broadcast(weather.select(F.col("weather_date").alias("measure_date"), "avg_rainfall"))  # one row per day
     tagged = quality.join(rain, "measure_date", "left").withColumn(
         "bucket",
         F.when(F.col("avg_rainfall").isNull(), F.lit("no_weather"))
@@ -81,7 +78,6 @@ def season_impact(quality: DataFrame, months: Sequence[int] = (8, 9)) -> DataFra
 def congested_area_trend(quality: DataFrame, equipment: DataFrame, status: str = S.STATUS_CONGESTED) -> DataFrame:
     """Monthly traffic of areas whose equipment status equals ``status``."""
     areas = equipment.filter(F.col("equipment_status") == F.lit(status)).select("area_id").distinct()
-    areas = broadcast_if_small(areas, what="areas at status")
     rows = quality.join(areas, "area_id", "left_semi")
     return rows.groupBy(
         "area_id", calendar_year("measure_date").alias("measure_year"), calendar_month("measure_date").alias("measure_month")

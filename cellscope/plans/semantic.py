@@ -9,6 +9,7 @@ join with another (no fan-out).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.functions.columns import decimal_scale, exact_mean
-from cellscope.plans.broadcast import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -117,6 +117,19 @@ class SemanticModel:
             raise KeyError(f"dimension {name!r} is {'ambiguous' if hits else 'unknown'}")
         return hits[0]
 
+    def dimension_from(self, base: str, name: str) -> Dimension | None:
+        """The dimension as rows of ``base`` have it: their own, else a related table's, else None."""
+        table, _, bare = name.lower().rpartition(".")
+        named = [d for d in self.dimensions if d.name == bare or bare in d.synonyms]
+        if not [d for d in named if not table or d.table == table]:
+            raise KeyError(f"dimension {name!r} is unknown")
+        related = {r.right for r in self.relationships if r.left == base}
+        exact = [d for d in named if d.table == table and table in {base, *related}]
+        hits = exact or [d for d in named if d.table == base] or [d for d in named if d.table in related]
+        if len(hits) > 1:
+            raise KeyError(f"dimension {name!r} is ambiguous")
+        return hits[0] if hits else None
+
     def relationship(self, left: str, right: str) -> Relationship:
         for r in self.relationships:
             if r.left == left and r.right == right:
@@ -139,16 +152,12 @@ def _attach(
     for other in sorted(needed - {base_table}):
         rel = model.relationship(base_table, other)
         right = tables[other]
-        renamed = right.select(
-            *[F.col(k).alias(f"__{other}_{k}") for k in rel.right_key],
-            *[F.col(c).alias(f"{other}__{c}") for c in right.columns if c not in rel.right_key],
-        )
+        renamed = right.select(*[F.col(c).alias(f"{other}__{c}") for c in right.columns])
         cond = reduce(
             lambda a, b: a & b,
-            [F.col(lk) == F.col(f"__{other}_{rk}") for lk, rk in zip(rel.left_key, rel.right_key)],
+            [F.col(lk) == F.col(f"{other}__{rk}") for lk, rk in zip(rel.left_key, rel.right_key)],
         )
-        # The "one" side of a many-to-one relationship: broadcast when its size allows.
-        out = out.join(broadcast_if_small(renamed, what=f"{other} rows"), cond, "left")
+        out = out.join(renamed, cond, "left")
     return out
 
 
@@ -156,18 +165,21 @@ def _dimension_column(d: Dimension, base_table: str) -> Column:
     if d.table == base_table:
         return d.expr()
     # A dimension of a joined table reads that table's prefixed columns.
-    sql = d.sql
-    for token in sorted(set(_identifiers(sql)), key=len, reverse=True):
-        sql = sql.replace(token, f"`{d.table}__{token}`")
-    return F.expr(sql)
+    functions = {"year", "month", "cast", "as", "int"}
+    return F.expr(re.sub(r"[a-z_][a-z0-9_]*", lambda m: m[0] if m[0] in functions else f"`{d.table}__{m[0]}`", d.sql))
 
 
-def _identifiers(sql: str) -> list[str]:
-    import re
+#: Conditions by dimension name, such as ``{"equipment_status": lambda status: status == "warning"}``.
+Filters = Mapping[str, Callable[[Column], Column]]
 
-    words = re.findall(r"[a-z_][a-z0-9_]*", sql)
-    functions = {"year", "month", "cast", "as", "int"}
-    return [w for w in words if w not in functions]
+
+def _conditions(model: SemanticModel, base_table: str, where: Column | Filters | None) -> tuple[set[str], list[Column]]:
+    """The tables that a filter on ``base_table`` needs, and its conditions."""
+    if where is None or isinstance(where, Column):
+        return set(), [] if where is None else [where]
+    found = [(model.dimension_from(base_table, name), test) for name, test in where.items()]
+    reached = [(d, test) for d, test in found if d is not None]
+    return {d.table for d, _ in reached}, [test(_dimension_column(d, base_table)) for d, test in reached]
 
 
 def query(
@@ -175,14 +187,19 @@ def query(
     tables: Mapping[str, DataFrame],
     metrics: Sequence[str],
     dimensions: Sequence[str] = (),
-    where: Column | None = None,
+    where: Column | Filters | None = None,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Aggregate ``metrics`` by ``dimensions``.
 
     Metrics of one table are computed over that table (plus any many-to-one joins its
-    dimensions need). Metrics of several tables are computed per table, each with its
-    own table's dimensions, and joined on the dimension values with null-safe equality.
+    dimensions and filters need). Metrics of several tables are computed per table, each
+    with its own dimension of that name or else a related table's, and joined on the
+    dimension values with null-safe equality.
+
+    ``where`` maps dimension names to conditions. A condition restricts every table that has
+    the dimension or is related to one that has it; others, such as a snapshot without
+    measured days, count whole. A plain column is a condition on each table's own columns.
     ``extra`` adds aggregate columns (such as a row count) to the first table's part.
     """
     resolved = [model.resolve_metric(m) for m in metrics]
@@ -192,14 +209,13 @@ def query(
 
     parts = []
     for table_name, ms in by_table.items():
-        dims = [model.resolve_dimension(d, prefer_table=table_name) for d in dimensions]
-        if len(by_table) > 1:
-            # Across grains, each table groups by its own dimension of the same name.
-            dims = [model.resolve_dimension(f"{table_name}.{d.name}") for d in dims]
-        needed = {d.table for d in dims}
-        frame = _attach(model, table_name, tables[table_name], tables, needed)
-        if where is not None:
-            frame = frame.filter(where)
+        dims = [model.dimension_from(table_name, d) for d in dimensions]
+        if None in dims:
+            raise KeyError(f"metrics of {table_name} have no dimension {dimensions[dims.index(None)]!r}")
+        filtered, conditions = _conditions(model, table_name, where)
+        frame = _attach(model, table_name, tables[table_name], tables, filtered | {d.table for d in dims})
+        for condition in conditions:
+            frame = frame.filter(condition)
         grouped = frame.groupBy(*[_dimension_column(d, table_name).alias(d.name) for d in dims])
         aggs = [_metric_column(model, m, tables[table_name]) for m in ms] + (list(extra) if not parts else [])
         parts.append((dims, grouped.agg(*aggs)))
@@ -229,12 +245,16 @@ def facts(
     base_table: str,
     fact_names: Sequence[tuple[str, str]],
     dimensions: Sequence[str],
+    where: Column | Filters | None = None,
 ) -> DataFrame:
-    """Row-level named facts of ``base_table`` rows with dimensions and related facts."""
+    """Row-level named facts of ``base_table`` rows with dimensions and related facts; ``where`` as in ``query``."""
     dims = [model.resolve_dimension(d, prefer_table=base_table) for d in dimensions]
     fs = [model.fact(t, n) for t, n in fact_names]
-    needed = {d.table for d in dims} | {f.table for f in fs}
+    filtered, conditions = _conditions(model, base_table, where)
+    needed = {d.table for d in dims} | {f.table for f in fs} | filtered
     frame = _attach(model, base_table, tables[base_table], tables, needed)
+    for condition in conditions:
+        frame = frame.filter(condition)
     cols = [_dimension_column(d, base_table).alias(d.name) for d in dims]
     for f in fs:
         c = F.col(f.column) if f.table == base_table else F.col(f"`{f.table}__{f.column}`")

@@ -73,8 +73,9 @@ def parse_quality_lines(lines: DataFrame) -> DataFrame:
         f = F.get(F.col("_fields"), i)
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         body = F.regexp_replace(F.substring(f, 2, 1 << 30), '"$', "")
-        value = F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(f)
-        return F.when((value == "") | (value == "NULL"), F.lit(None)).otherwise(value)
+        # Only the bare text NULL means null; in quotes it is a value.
+        value = F.when(quoted, F.regexp_replace(body, '""', '"')).when(f != "NULL", f)
+        return F.when(value != "", value)
 
     texts = {name: text_at(i) for i, name in enumerate(S.QUALITY_FILE_COLUMNS)}
     out = fields.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,9 @@ def workspace(spark: SparkSession, source_folder: str, *parts: str) -> str:
     the source path, and the package version. Setting ``spark.cellscope.workspace`` on
     the session isolates a run: its tables, models and logs go to a separate folder.
     """
-    digest = hashlib.sha1(os.path.abspath(source_folder).encode("utf-8")).hexdigest()[:12]
+    # A URI means the same everywhere; only plain paths depend on the current directory.
+    place = source_folder.rstrip("/") if urlsplit(source_folder).scheme else os.path.abspath(source_folder)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     # An optional run tag keeps one run's derived tables (registry included) apart.
     tag = spark.conf.get(WORKSPACE_TAG, "") or ""
     base = "/".join(p for p in [checkpoint_root(spark), "cellscope", __version__, tag, digest] if p)

@@ -1,6 +1,7 @@
 """Continuous ingestion of landed quality files with Structured Streaming.
 
-The landing table is read as a file stream; each micro-batch of newly arrived file rows
+Landing rows that are new are queued as files of their own, which a file stream reads, so
+a landing table that grows in place is followed too. Each micro-batch of newly arrived file rows
 is merged into the quality table with the same rule as the batch merge. The stream's
 checkpoint records which source files were read, and the table's own file log makes
 every landed file merge at most once, so a stream stopped and restarted at any point,
@@ -10,10 +11,23 @@ with any batch size, ends with the same table as one batch merge over all files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.operators.merge import QualityTable
 from cellscope.sources import landed as L
+from cellscope.sources.tables import read_if_present
+
+
+def queue_arrivals(landed: DataFrame, queue: str) -> None:
+    """Append the landed files that the queue folder does not hold yet, in the order in which they landed."""
+    queued = read_if_present(landed.sparkSession, queue, S.LANDED_FILES_SCHEMA)
+    new = landed.where(F.col("file_path").isNotNull())
+    if queued is not None:
+        new = new.join(queued.select("file_path"), "file_path", "left_anti").select(landed.columns)
+        if new.isEmpty():
+            return
+    new.repartitionByRange("landed_at").sortWithinPartitions("landed_at").write.mode("append").parquet(queue)
 
 
 def landed_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:

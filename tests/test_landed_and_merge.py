@@ -74,7 +74,7 @@ def test_merge_latest_stamp_wins_and_is_idempotent(spark, scratch):
     files = [("landing/network_quality/2026-02-11/a.csv", t1, f1),
              ("landing/network_quality/2026-02-11/a_r1.csv", t2, f2)]
     table = QualityTable(spark, f"{scratch}/q")
-    table.initialise(_hist(spark))
+    table.merge_history(_hist(spark))
     table.merge_files(_landed(spark, files[1:]))
     table.merge_files(_landed(spark, files))  # the first file arrives late; the later stamp still wins
     table.merge_files(_landed(spark, files))  # merging again changes nothing
@@ -100,15 +100,45 @@ def test_stream_with_restarts_equals_batch_merge(spark, scratch):
     files = [(f"landing/network_quality/2026-02-1{i}/f{i}.csv", t[i], bodies[i]) for i in range(3)]
     source = f"{scratch}/landing"
     streamed = QualityTable(spark, f"{scratch}/streamed")
-    streamed.initialise(_hist(spark))
+    streamed.merge_history(_hist(spark))
     checkpoint = f"{scratch}/checkpoint"
     # Files arrive one by one; the stream is stopped and started again after each arrival.
     for i, f in enumerate(files):
         _landed(spark, [f]).write.mode("append").parquet(source)
         run_ingest(landed_stream(spark, source, max_files_per_trigger=1), streamed, checkpoint)
     batch = QualityTable(spark, f"{scratch}/batch")
-    batch.initialise(_hist(spark))
+    batch.merge_history(_hist(spark))
     batch.merge_files(_landed(spark, list(reversed(files))))
     a, b = sorted(streamed.current().collect()), sorted(batch.current().collect())
     assert a == b and len(a) == 2
     assert {r.reason for r in streamed.rejected_lines().collect()} == {"field_count"}
+
+
+def test_equal_stamps_new_history_and_grown_landing_table(spark, scratch):
+    from cellscope.streaming.ingest import landed_stream, queue_arrivals, run_ingest
+
+    t = dt.datetime(2026, 2, 12, 5)
+    files = [(f"landing/network_quality/{name}.csv", t, HEADER + "\n" + GOOD.replace("100.0", value) + "\n")
+             for name, value in [("a", "100.0"), ("b", "200.0")]]
+    later = _hist(spark).withColumn("area_id", F.lit("AREA_AA_0000002")).withColumn("measure_date", F.lit(dt.date(2026, 3, 1)))
+    tables = []
+    for name, order in [("ab", files), ("ba", files[::-1])]:
+        table = QualityTable(spark, f"{scratch}/{name}")
+        table.merge_history(_hist(spark))
+        for file in order:
+            table.merge_files(_landed(spark, [file]))
+        table.merge_history(_hist(spark).union(later))
+        tables.append(sorted(table.current().collect()))
+    streamed = QualityTable(spark, f"{scratch}/grown")
+    streamed.merge_history(_hist(spark).union(later))
+    for landed in (files[1:], files):
+        queue_arrivals(_landed(spark, landed), f"{scratch}/arrivals")
+        run_ingest(landed_stream(spark, f"{scratch}/arrivals"), streamed, f"{scratch}/grown-checkpoint")
+    assert tables[0] == tables[1] == sorted(streamed.current().collect())
+    assert {r.area_id: r.total_traffic_gb for r in tables[0]} == {"AREA_AA_0000001": Decimal("200.0"), "AREA_AA_0000002": Decimal("1.0")}
+
+
+def test_quoted_null_is_a_value(spark):
+    line = GOOD.replace("名前エリア", '"NULL"').replace("地方", "NULL")
+    row = L.quality_file_rows(_landed(spark, [("landing/network_quality/n.csv", dt.datetime(2026, 2, 12), HEADER + "\n" + line)])).first()
+    assert (row.area_name, row.region_name, row.reason) == ("NULL", None, None)
