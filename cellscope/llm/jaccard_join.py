@@ -7,10 +7,11 @@ of its parts is equal in both sets. The contents of each part are hashed to a si
 sets that link share at least one. Sets near the top of a band also take part in the next.
 Some spare groups allow a set to leave out its smallest parts, which many unlike sets share.
 
-Copies of a set first collapse to the one with the smallest id. Sets that share signatures
-form families, directly or through others. A family's sets are compared exactly, in blocks of
-bounded size and each with every other, searching outwards from linked sets, so a pair that
-others connect is not compared again and pairs are never written out.
+Copies of a set first collapse to the one with the smallest id. Sets that share signatures of
+one band form a family, directly or through others; families of different bands stay apart,
+since every linked pair shares a signature within some band. A family's sets are compared
+exactly, in blocks of bounded size and each with every other, searching outwards from linked
+sets, so a pair that others connect is not compared again and pairs are never written out.
 
 Words are lower-cased in A-Z and separated by ASCII white space. A text with fewer words than
 a shingle is one shingle; a text without words has an empty set and links with nothing.
@@ -39,6 +40,8 @@ BLOCK_ELEMENTS = 1_000_000
 #: Documents whose signatures are gathered before they are handed on.
 CHUNK = 2000
 PARTS = 16
+#: The lowest bits of a signature name its band.
+BAND_BITS = 6
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -54,8 +57,13 @@ def _bands(percent: int) -> list[tuple[int, int, int]]:
     return out
 
 
+def _labelled(signs: np.ndarray, band: np.ndarray | int) -> np.ndarray:
+    """Signatures with their band in the lowest bits."""
+    return (signs >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS)) | np.asarray(band, np.uint64)
+
+
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set of 64-bit hashes."""
+    """Signatures of one set of 64-bit hashes, each with its band in the lowest bits."""
     bands = _bands(percent)
     band = next(k for k, (upper, _, _) in enumerate(bands) if elements.size <= upper)
     own = [band] + [band + 1] * (100 * elements.size >= percent * (bands[band][0] + 1))
@@ -77,7 +85,7 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         least = next((n for n in (3, 2, 1) if (counts < n).sum() <= spare), 0)
         every = np.arange(2 * groups, dtype=np.uint64) + (np.uint64(number) << np.uint64(32))
         signs = mixed(sums + mixed(every * _ODD))
-        out.append(signs[counts >= least])
+        out.append(_labelled(signs[counts >= least], number))
     return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
 
 
@@ -98,9 +106,10 @@ def _nominees(ids: np.ndarray, texts: pd.Series, shingle: int, percent: int) ->
     of = np.repeat(np.array([o for o, _ in owners], np.int64), [n for _, n in owners])
     names, first, back = np.unique(np.concatenate(signs), return_index=True, return_inverse=True)
     hubs = of[first]
-    ties = np.unique(np.stack([of, hubs[back]], axis=1), axis=0)
-    ties = ties[ties[:, 0] != ties[:, 1]]
-    private = mixed(ties[:, 0].astype(np.uint64) * _ODD + mixed(ties[:, 1].astype(np.uint64))).view(np.int64)
+    tied = of != hubs[back]
+    band = names[back[tied]] & (2**BAND_BITS - 1)
+    ties = np.unique(np.stack([of[tied], hubs[back[tied]], band], axis=1), axis=0)
+    private = _labelled(mixed(ties[:, 0].astype(np.uint64) * _ODD + mixed(ties[:, 1].astype(np.uint64))), ties[:, 2]).view(np.int64)
     return pd.DataFrame({"sign": np.concatenate([names, private, private]), "doc_id": np.concatenate([hubs, ties[:, 0], ties[:, 1]])})
 
 
@@ -109,26 +118,27 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     sizes = np.array([s.size for s in sets])
     _, names = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum(sizes)
-    chosen = np.zeros(int(names.max()) + 1, bool)
-    left = np.argsort(ids, kind="stable")
+    free = np.ones(sizes.size, bool)
     packed, out = 0, []
-    while left.size:
-        root, queue, left = left[0], [left[0]], left[1:]
-        while queue and left.size:
-            if not packed or left.size < packed // 2:
-                packed, flat = left.size, np.concatenate([names[ends[k] - sizes[k] : ends[k]] for k in left])
-                held, starts = left, np.cumsum(sizes[left]) - sizes[left]
+    for root in np.argsort(ids, kind="stable"):
+        queue = [root] * int(free[root])
+        free[root] = False
+        while queue and (count := np.count_nonzero(free)):
+            if not packed or count < packed // 2:
+                # For each element, the sets that hold it and are not linked yet.
+                packed, holds = count, np.repeat(free, sizes)
+                holders = np.repeat(np.arange(sizes.size), sizes)[holds][np.argsort(names[holds], kind="stable")]
+                held = np.bincount(names[holds], minlength=int(names.max()) + 1)
+                starts = np.cumsum(held) - held
             one = queue.pop()
             own = names[ends[one] - sizes[one] : ends[one]]
-            chosen[own] = True
-            shared = np.add.reduceat(chosen[flat], starts, dtype=np.int64)
-            chosen[own] = False
-            near = held[100 * shared >= percent * (sizes[held] + sizes[one] - shared)]
-            new = left[np.isin(left, near)]
-            if new.size:
-                queue.extend(new)
-                left = left[~np.isin(left, new)]
-                out.extend((int(ids[k]), int(ids[root])) for k in new if ids[k] != ids[root])
+            many = held[own]
+            places = np.repeat(starts[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            shared = np.bincount(holders[places], minlength=sizes.size)
+            new = np.flatnonzero(free & (100 * shared >= percent * (sizes + sizes[one] - shared)))
+            free[new] = False
+            queue.extend(new)
+            out.extend((int(ids[k]), int(ids[root])) for k in new if ids[k] != ids[root])
     return out
 
 
@@ -163,25 +173,25 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id:
 
     hub = F.min("doc_id").over(Window.partitionBy("sign"))
     shared = source.where("doc_id is not null").mapInPandas(nominated, "sign long, doc_id long").withColumn("hub", hub).where("doc_id > hub")
-    families = components(shared.select(F.col("doc_id").alias("node"), "hub"))
-    members = families.select(F.col("node").alias("doc_id"), F.col("hub").alias("family"))
-    members = members.unionByName(members.select(F.col("family").alias("doc_id"), "family").distinct())
+    band = F.col("sign").bitwiseAND(F.lit(2**BAND_BITS - 1)).alias("band")
+    families = components(shared.select(F.struct("doc_id", band).alias("node"), F.struct(F.col("hub").alias("doc_id"), band).alias("hub")))
+    family = F.xxhash64("hub").alias("family")
+    members = families.select("node.doc_id", family).unionByName(families.select("hub.doc_id", family).distinct())
 
     # Of equal sets, one is compared.
-    members = members.join(classes.where("doc_id = keep_id").select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = stored(source.join(members, "doc_id").select("doc_id", "family", "text"))
-    weights = texts.groupBy("family").agg(F.sum(F.length("text") / 4).alias("elements"))
-    cuts = weights.select("family", F.ceil(F.col("elements") / BLOCK_ELEMENTS).cast("int").alias("cuts"))
+    members = stored(members.join(classes.where("doc_id = keep_id").groupBy("doc_id").agg(F.max("size").alias("size")), "doc_id"))
+    cuts = members.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("cuts"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
     others = F.sequence(F.lit(0), F.col("cuts") - 1)
     blocks = (
-        texts.join(cuts, "family")
+        members.join(cuts, "family")
         .withColumn("own", own)
         .withColumn("other", F.explode(others))
         # Small families share a task; a cut family has one for every two of its cuts.
         .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("family"), F.lit(runs))).otherwise(F.col("family")))
-        .select("family", "doc_id", "text", "task", "cuts", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("family", "doc_id", "task", "cuts", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .where((F.col("cuts") == 1) | (F.col("low") < F.col("high")))
+        .join(source, "doc_id")
     )
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
