@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellscope import schemas as S
 from cellscope.jobs import daily as JD
 from cellscope.plans import analyses as A
+from cellscope.sources.tables import scan_table
 
 # Quality measures the bucketed comparisons average.
 QUALITY_MEANS = [src for _, src in A.QUALITY_MEANS]
@@ -44,3 +47,14 @@ def weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_traffic(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return A.peak_traffic(JD.quality(spark, folder, ["total_traffic_gb"]), k)
+
+
+def equipment_load_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return A.equipment_load_trend(scan_table(spark, folder, S.EQUIPMENT_HISTORY), scan_table(spark, folder, S.EQUIPMENT_STATUS))
+
+
+def metrics_across_tables(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    q = JD.quality(spark, folder, ["avg_download_mbps", "total_traffic_gb"])
+    return A.metrics_across_tables(q, JD.equipment(spark, folder), JD.weather(spark, folder), first, last)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,38 @@ def semantic_facts(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumns({c: F.col(c).cast("double") for c in ["avg_temperature_fact", "avg_rainfall_fact"]})
 
 
+def quality_by_weather_month(spark: SparkSession, folder: str, status: str = S.STATUS_CONGESTED) -> DataFrame:
+    """Quality of the areas at one load status by the month of the day's weather; days without weather apart."""
+    names = ["avg_download_speed", "avg_latency", "avg_call_drop", "total_traffic"]
+    out = SM.query(
+        NETWORK_MODEL, bound_tables(spark, folder), names, ["weather_year", "weather_month"],
+        where={"equipment_status": lambda own: own == F.lit(status)}, extra=[F.count(F.lit(1)).alias("area_days")],
+    )
+    return out.select("weather_year", "weather_month", "area_days", *names)
+
+
+def facts_where(
+    spark: SparkSession,
+    folder: str,
+    first: dt.date = dt.date(2025, 1, 1),
+    last: dt.date = dt.date(2025, 12, 31),
+    status: str = S.STATUS_CONGESTED,
+    rainfall_mm: float = 1.0,
+) -> DataFrame:
+    """The area-days of a period on which areas at one load status had at least ``rainfall_mm`` of rain."""
+    rows = SM.facts(
+        NETWORK_MODEL, bound_tables(spark, folder), QUALITY,
+        [(QUALITY, "download_speed_fact"), (QUALITY, "latency_fact"), (QUALITY, "call_drop_fact"), (QUALITY, "traffic_fact"),
+         (EQUIPMENT, "current_load_fact"), (WEATHER, "avg_rainfall_fact")],
+        ["area_id", "measure_date", "region_name"],
+        where={
+            "measure_date": lambda day: day.between(F.lit(first), F.lit(last)),
+            "equipment_status": lambda own: own == F.lit(status),
+        },
+    )
+    return rows.withColumn("avg_rainfall_fact", F.col("avg_rainfall_fact").cast("double")).where(F.col("avg_rainfall_fact") >= rainfall_mm)
+
+
 def describe_model(spark: SparkSession, folder: str) -> DataFrame:
     return SM.describe(NETWORK_MODEL, spark, bound_tables(spark, folder))
 

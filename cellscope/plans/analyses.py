@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope import schemas as S
@@ -196,3 +196,64 @@ def peak_traffic(quality: DataFrame, k: int = 10) -> DataFrame:
         "peak_year", "peak_month", "rank", "area_id", "area_traffic_gb", "month_traffic_gb",
         F.try_divide(F.col("area_traffic_gb").cast("double"), F.col("month_traffic_gb").cast("double")).alias("share"),
     )
+
+
+def equipment_load_trend(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Every change of an area's load status from one snapshot to the next, with both loads.
+
+    Where both tables hold an area's snapshot of a day, ``current`` counts. Snapshots without
+    a status are passed over, so a change may span one.
+    """
+    values = F.struct("equipment_status", "current_load_pct")
+    tagged = [
+        t.select("area_id", "snapshot_date", F.struct(F.lit(newer).alias("newer"), values.alias("values")).alias("snapshot"))
+        for newer, t in enumerate([history, current])
+    ]
+    snapshots = (
+        tagged[0].unionByName(tagged[1])
+        .groupBy("area_id", "snapshot_date").agg(F.max("snapshot").alias("snapshot"))
+        .select("area_id", "snapshot_date", "snapshot.values.*")
+        .where("equipment_status is not null")
+    )
+    by_date = Window.partitionBy("area_id").orderBy("snapshot_date")
+    return (
+        snapshots.withColumns({
+            "previous_date": F.lag("snapshot_date").over(by_date),
+            "previous_status": F.lag("equipment_status").over(by_date),
+            "previous_load_pct": F.lag("current_load_pct").over(by_date),
+        })
+        .where("equipment_status <> previous_status")
+        .select(
+            "area_id", "snapshot_date", "previous_date", "previous_status", "equipment_status", "previous_load_pct",
+            "current_load_pct", (F.col("current_load_pct") - F.col("previous_load_pct")).alias("load_change"),
+        )
+    )
+
+
+def metrics_across_tables(quality: DataFrame, equipment: DataFrame, weather: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Quality, equipment and weather metrics per load status of the areas measured from ``first`` to ``last``.
+
+    Each table is reduced at its own grain: area-days for quality, areas for equipment and
+    days for weather, so no join repeats a row that is summed.
+    """
+    scale = S.MEASURE_SCALE["avg_download_mbps"]
+    rows = quality.filter(F.col("measure_date").between(F.lit(first), F.lit(last)))
+    per_day = rows.join(equipment.select("area_id", "equipment_status"), "area_id", "left").groupBy("equipment_status", "measure_date").agg(
+        F.sum(unscaled("avg_download_mbps", scale)).alias("speed"), F.count("avg_download_mbps").alias("speeds"),
+        F.sum("total_traffic_gb").cast("decimal(20,1)").alias("traffic"),
+    )
+    days = F.broadcast(weather.select(F.col("weather_date").alias("measure_date"), "avg_rainfall", "total_snowfall"))  # one row per day
+    measured = per_day.join(days, "measure_date", "left").groupBy("equipment_status").agg(
+        F.when(F.sum("speeds") > 0, unscaled_ratio(F.sum("speed"), F.sum("speeds"), scale)).alias("avg_download_speed"),
+        F.sum("traffic").cast("decimal(20,1)").alias("total_traffic"),
+        F.when(F.count("avg_rainfall") > 0, exact_mean("avg_rainfall", 1)).alias("period_avg_rainfall"),
+        (F.sum(unscaled("total_snowfall", 1)) / F.lit(10)).alias("period_total_snowfall"),
+    )
+    areas = equipment.join(rows.select("area_id").distinct(), "area_id", "left_semi")
+    installed = areas.groupBy(F.col("equipment_status").alias("status")).agg(
+        F.sum("base_station_count").alias("total_base_stations"), F.sum("max_capacity_gbps").alias("total_capacity")
+    )
+    return measured.join(installed, F.col("equipment_status").eqNullSafe(F.col("status")), "left").select(
+        "equipment_status", "avg_download_speed", "total_traffic", "total_base_stations", "total_capacity",
+        "period_avg_rainfall", "period_total_snowfall",
+    )

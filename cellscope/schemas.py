@@ -11,9 +11,11 @@ from pyspark.sql import types as T
 AREA_MASTER = "area_master"
 NETWORK_QUALITY = "network_quality"
 EQUIPMENT_STATUS = "equipment_status"
+EQUIPMENT_HISTORY = "equipment_history"
 HISTORY_DAY = "history_day"
 LANDED_FILES = "landed_files"
 SEARCH_REQUESTS = "search_requests"
+SEARCH_JUDGEMENTS = "search_judgements"
 
 # Declared text widths, in Unicode characters.
 AREA_ID_MAX = 20
