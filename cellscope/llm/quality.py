@@ -5,7 +5,9 @@ The machine adds to a linear score the interactions of all pairs of features, ea
 product of two low-rank vectors. The sum of squares identity gives all pairs in time linear
 in the features: half of (sum of v x) squared minus the sum of (v x) squared.
 
-The model learns from a bounded sample of labelled rows. Null texts count as empty, missing
+The model learns from a bounded sample of labelled rows, in which rare labels are more
+frequent than in all rows; its bias is then set back by the difference in log odds, so scores
+do not depend on how many labelled rows there are. Null texts count as empty, missing
 metadata as its mean; every document gets a score between 0 and 1. Without labels of both
 kinds every score is 0.5.
 """
@@ -141,10 +143,14 @@ def fit(
     chosen = bounded_sample(known.agg((F.avg(label) >= 0.5).cast("int").alias("_label")), "_label", sample, "_id")
     # At most about twice ``sample`` pairs of id and label, so they can go to every task.
     rows = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id"))
-    found = rows.select("_id", "_label", vectors(F.col(text), _metadata(metadata)).alias("x")).collect()
+    found = rows.select("_id", "_label", vectors(F.col(text), _metadata(metadata)).alias("x"), "sample_weight").collect()
     found.sort(key=lambda r: (r[0], r.x))
     width = WORD_BUCKETS + STRUCTURE + len(metadata)
-    return train(np.frombuffer(b"".join(r.x for r in found), np.float32).reshape(-1, width), np.array([r[1] for r in found], np.float32))
+    model = train(np.frombuffer(b"".join(r.x for r in found), np.float32).reshape(-1, width), np.array([r[1] for r in found], np.float32))
+    stands_for = {r[1]: r.sample_weight for r in found}
+    if len(stands_for) == 2:
+        model.bias += float(np.log(stands_for[1] / stands_for[0]))
+    return model
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text: str = "text", metadata: Sequence[str] = (), score: str = "score") -> DataFrame:

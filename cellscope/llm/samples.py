@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOLDS = 5
+#: Steps of the draw by hash.
+DRAWS = 1_000_000
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -14,10 +16,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def bounded_sample(rows: DataFrame, label: str, most: int, doc_id: str = "doc_id") -> DataFrame:
-    """About ``most`` rows of each label value, or all if there are fewer, picked by a hash of the id."""
+    """About ``most`` rows of each label value, or all if there are fewer, picked by a hash of the id.
+
+    Adds ``sample_weight``, the number of rows of its label that a picked row stands for, so
+    that a model can learn how frequent the labels are in all rows.
+    """
     counts = [(r[0], r[1]) for r in rows.groupBy(label).count().collect()]
-    keep = F.lit(False)
-    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1_000_000)) / 1_000_000
+    rate = F.lit(0.0)
     for value, count in counts:
-        keep = keep | ((F.col(label) == F.lit(value)) & (draw < F.lit(most / count)))
-    return rows.where(keep)
+        rate = F.when(F.col(label) == F.lit(value), F.lit(most / count)).otherwise(rate)
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(DRAWS)) / DRAWS
+    return rows.where(draw < rate).withColumn("sample_weight", 1 / F.least(F.lit(1.0), F.ceil(rate * DRAWS) / DRAWS))
