@@ -15,15 +15,18 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
 
 
-def bounded_sample(rows: DataFrame, label: str, most: int, doc_id: str = "doc_id") -> DataFrame:
+def bounded_sample(rows: DataFrame, label: str, most: int, doc_id: str = "doc_id", times: str | None = None) -> DataFrame:
     """About ``most`` rows of each label value, or all if there are fewer, picked by a hash of the id.
 
     Adds ``sample_weight``, the number of rows of its label that a picked row stands for, so
-    that a model can learn how frequent the labels are in all rows.
+    that a model can learn how frequent the labels are in all rows. ``times`` names a column
+    that says how often a row counts; rows that count often are then picked more surely, and
+    up to twice ``most`` rows of a label are.
     """
-    counts = [(r[0], r[1]) for r in rows.groupBy(label).count().collect()]
+    own = F.col(times) if times else F.lit(1)
+    counts = [tuple(r) for r in rows.groupBy(label).agg(F.count(F.lit(1)), F.sum(own)).collect()]
     rate = F.lit(0.0)
-    for value, count in counts:
-        rate = F.when(F.col(label) == F.lit(value), F.lit(most / count)).otherwise(rate)
+    for value, count, total in counts:
+        rate = F.when(F.col(label) == F.lit(value), F.greatest(F.lit(most / count), own * F.lit(most / total))).otherwise(rate)
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(DRAWS)) / DRAWS
-    return rows.where(draw < rate).withColumn("sample_weight", 1 / F.least(F.lit(1.0), F.ceil(rate * DRAWS) / DRAWS))
+    return rows.where(draw < rate).withColumn("sample_weight", own / F.least(F.lit(1.0), F.ceil(rate * DRAWS) / DRAWS))
