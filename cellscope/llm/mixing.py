@@ -4,7 +4,9 @@ Every source gets a target number of words. Whole repeats of the source come fir
 rest is made of the documents whose hash lies below a threshold. The threshold comes from
 sums of words by source and hash bucket: the bucket in which the running sum passes the
 rest is refined by the next bits of the hash, and only that one, until it holds about one
-document. What is then still missing is filled by the one document whose size fits best.
+document. That one is left out, and the same search goes on above it for the words that are
+still missing, among documents that are not longer than those. It ends when little is missing
+or nothing more fits; the one document whose size comes closest then fills the remainder.
 No documents are sorted, and a run over the same documents gives the same mix.
 
 Sizes are counted in words, separated by ASCII white space. Null and empty texts have
@@ -26,6 +28,8 @@ BITS = 12
 LEVELS = 3
 #: Parts into which a source's documents are dealt when they meet its thresholds.
 PARTS = 64
+#: Share of its target that a source may miss before the search goes on.
+SMALL = 0.002
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -60,6 +64,37 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(spread, same, "left").drop("own", "part_of")
 
 
+def _next_threshold(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Adds to each source the span of hashes, from its ``start`` on, whose fitting documents do not exceed its ``rest``."""
+    used = BITS * LEVELS
+    state = state.withColumns({"limit": F.col("rest"), "edge": F.lit(0).cast("long")})
+    # The first span takes all documents below its end, whatever their size.
+    state = state.withColumn("limit", F.when(F.size("spans") == 0, F.col("source_size").cast("double")).otherwise(F.col("limit")))
+    kept = ["source_size", "target", "repeats", "spans", "start", "limit"]
+    for level in range(LEVELS):
+        later = used - BITS * (level + 1)
+        fits = (F.col("place") >= F.col("start")) & (F.col("whole") <= F.col("limit"))
+        inside = _with_source(rows, state).where(fits & (F.shiftright("place", later + BITS) == F.col("edge")))
+        sums = inside.groupBy("source", F.shiftright("place", later).alias("bucket")).agg(F.sum("size").alias("words"))
+        running = Window.partitionBy("source").orderBy("bucket")
+        sums = sums.withColumn("upto", F.sum("words").over(running)).withColumnRenamed("source", "own")
+        passed = F.when(F.col("upto") > F.col("rest"), F.struct("bucket", (F.col("upto") - F.col("words")).alias("below")))
+        state = (
+            state.join(sums, F.col("source").eqNullSafe(F.col("own")), "left")
+            .groupBy("source", *kept, "rest", "edge")
+            # The first bucket that passes the rest, with the words below it; without one, all documents fit.
+            .agg(F.min(passed).alias("at"), F.max("upto").alias("all"))
+            .select(
+                "source",
+                *kept,
+                (F.col("rest") - F.coalesce("at.below", "all", F.lit(0))).alias("rest"),
+                F.coalesce("at.bucket", F.shiftleft(F.col("edge") + 1, BITS)).alias("edge"),
+            )
+        )
+    span = F.struct("start", F.col("edge").alias("end"), "limit")
+    return state.withColumns({"spans": F.concat("spans", F.array(span)), "start": F.col("edge") + 1}).drop("limit", "edge")
+
+
 def mix(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -71,7 +106,7 @@ def mix(
 ) -> DataFrame:
     """One row per document: id, size, its source's size and target, copies taken and words taken."""
     used = BITS * LEVELS
-    rows = stored(
+    parsed = stored(
         docs.select(
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
@@ -79,45 +114,37 @@ def mix(
             F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(doc_id)), 64 - used).alias("place"),
         ).withColumn("part", F.pmod(F.xxhash64("place"), F.lit(PARTS)).cast("int"))
     )
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    state = (
+    # Documents that repeat an id count as one when it comes to what fits.
+    repeated = parsed.groupBy(F.col("source").alias("own"), F.col("place").alias("own_place")).agg(F.sum("size").alias("all"), F.count(F.lit(1)).alias("n"))
+    same = F.col("source").eqNullSafe(F.col("own")) & (F.col("place") == F.col("own_place"))
+    rows = parsed.join(repeated.where("n > 1"), same, "left").withColumn("whole", F.coalesce("all", "size")).drop("own", "own_place", "all", "n")
+    totals = parsed.groupBy("source").agg(F.sum("size").alias("source_size"))
+    state = stored(
         source_targets(totals, weights, share, most)
         .withColumn("repeats", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
         .withColumn("rest", F.col("target") - F.col("repeats") * F.col("source_size"))
-        .withColumn("edge", F.lit(0).cast("long"))
+        .select("*", F.lit(0).cast("long").alias("start"), F.array().cast("array<struct<start:bigint,end:bigint,limit:double>>").alias("spans"))
     )
-    kept = ["source", "source_size", "target", "repeats"]
-    for level in range(LEVELS):
-        later = used - BITS * (level + 1)
-        bucket = F.shiftright("place", later)
-        inside = _with_source(rows, state).where(F.shiftright("place", later + BITS) == F.col("edge"))
-        sums = inside.groupBy(*kept, "rest", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
-        running = Window.partitionBy("source").orderBy("bucket")
-        state = (
-            sums.withColumn("upto", F.sum("words").over(running))
-            .withColumn("below", F.col("upto") - F.col("words"))
-            .groupBy(*kept, "rest")
-            # The first bucket that passes the rest, with the words below it.
-            .agg(F.min(F.when(F.col("upto") > F.col("rest"), F.struct("bucket", "below"))).alias("at"), F.max("bucket").alias("last"))
-            .select(
-                *kept,
-                (F.col("rest") - F.coalesce("at.below", F.lit(0))).alias("rest"),
-                F.coalesce("at.bucket", "last").alias("edge"),
-            )
-        )
-    state = stored(state)
-    above = F.col("place") >= F.col("edge")
-    misfit = F.abs(F.col("size") - F.col("rest"))
+    # A document without which its source cannot reach the rest comes before the others.
+    needed = (F.col("whole") > F.col("source_size") - F.col("rest")) & (F.col("whole") <= F.col("rest"))
+    place = F.when(needed, F.shiftright("place", BITS)).otherwise(F.col("place"))
+    rows = stored(_with_source(rows, state).withColumn("place", place).select("doc_id", "source", "size", "whole", "place", "part"))
+    missing = True
+    while missing:
+        # Every turn takes a document of each source that misses words, or finds that none fits.
+        state = stored(_next_threshold(rows, state))
+        missing = not state.where((F.col("rest") > SMALL * F.col("target")) & (F.col("start") <= 1 << used)).isEmpty()
+    inside = F.exists("spans", lambda s: (F.col("place") >= s["start"]) & (F.col("place") < s["end"]) & (F.col("whole") <= s["limit"]))
+    misfit = F.abs(F.col("whole") - F.col("rest"))
     filler = (
         _with_source(rows, state)
-        .where(above & (misfit < F.col("rest")))
+        .where(~inside & (misfit < F.col("rest")))
         .groupBy("source")
-        .agg(F.min(F.struct(misfit.alias("misfit"), "place", "doc_id")).alias("best"))
-        .select(F.col("source").alias("filled"), F.col("best.place").alias("fill_place"), F.col("best.doc_id").alias("fill_id"))
+        .agg(F.min(F.struct(misfit.alias("misfit"), "place")).alias("best"))
+        .select(F.col("source").alias("filled"), F.col("best.place").alias("fill_place"))
     )
     state = state.join(filler, F.col("source").eqNullSafe(F.col("filled")), "left").drop("filled")
-    fills = F.col("doc_id").eqNullSafe(F.col("fill_id")) & (F.col("place") == F.col("fill_place"))
-    extra = (F.col("repeats") < most) & (~above | F.coalesce(fills, F.lit(False)))
+    extra = (F.col("repeats") < most) & (inside | F.coalesce(F.col("place") == F.col("fill_place"), F.lit(False)))
     copies = F.col("repeats") + extra.cast("long")
     return (
         _with_source(rows, state)
