@@ -2,7 +2,8 @@
 
 A page is cut into text blocks at its block-level tags. Blocks in menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments are set aside by their elements and
-class names. The first pass then judges each remaining block alone: many links make it
+class names. A class name never sets aside the main element or the longest article, nor what
+holds them. The first pass then judges each remaining block alone: many links make it
 boilerplate, enough words with enough stop words make it text, and short blocks or long
 ones without stop words stay open. The second pass gives open blocks the label of the
 nearest decided neighbour; on a tie, or without any, they are text. Where the page marks
@@ -14,7 +15,6 @@ are joined in page order by line feeds. Null, empty and text-free pages give an
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -37,12 +37,14 @@ UNSEEN = frozenset("script style noscript template head title svg math iframe ob
 #: Elements that hold page furniture; a header inside an article is part of it.
 FURNITURE = frozenset("nav footer aside form menu dialog header".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu form".split())
-#: Words in class names and ids that mark page furniture.
+#: Whole class names and ids that mark page furniture.
 MARKS = frozenset(
     """ad ads advert adverts advertisement adsense sponsor sponsored promo promotion banner cookie cookies consent
     notice notices alert popup modal newsletter subscribe subscription comment comments disqus replies respond
     sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead social share sharing related
-    recommended widget login signup search pagination pager copyright""".split()
+    recommended widget login signup search pagination pager copyright
+    ad-banner comment-list comments-area cookie-banner cookie-consent cookie-notice nav-menu related-posts share-buttons
+    site-footer site-navigation social-share""".split()
 )
 #: Elements that are part of a line of text.
 INLINE = frozenset(
@@ -59,11 +61,20 @@ STOP_SHARE = 0.15
 LINK_SHARE = 0.5
 
 
+class Part:
+    """An article or main element, or one whose class name or id marks it as furniture."""
+
+    __slots__ = ("tag", "marked", "holder", "words")
+
+    def __init__(self, tag: str, marked: bool, holder: Part | None):
+        self.tag, self.marked, self.holder, self.words = tag, marked, holder, 0
+
+
 class Block:
-    __slots__ = ("text", "words", "linked", "article")
+    __slots__ = ("text", "words", "linked", "article", "part")
 
-    def __init__(self, text: str, words: int, linked: int, article: bool):
-        self.text, self.words, self.linked, self.article = text, words, linked, article
+    def __init__(self, text: str, words: int, linked: int, article: bool, part: Part | None):
+        self.text, self.words, self.linked, self.article, self.part = text, words, linked, article, part
 
     def label(self) -> bool | None:
         """Text (True), boilerplate (False) or open (None), from the block alone."""
@@ -82,14 +93,18 @@ class BlockParser(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
-        # Open containers: tag, whether their text is dropped, whether they are in an article.
-        self.open: list[tuple[str, bool, bool]] = []
+        # Open containers: tag, whether their text is dropped, whether they are in an article, their innermost part.
+        self.open: list[tuple[str, bool, bool, Part | None]] = []
+        self.page_parts: list[Part] = []
         self.tags: Counter[str] = Counter()
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            self.blocks.append(Block(" ".join(words), len(words), self.linked, bool(self.open) and self.open[-1][2]))
+            _, _, article, part = self.open[-1] if self.open else ("", False, False, None)
+            self.blocks.append(Block(" ".join(words), len(words), self.linked, article, part))
+            if part:
+                part.words += len(words)
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -104,16 +119,17 @@ class BlockParser(HTMLParser):
             self.end_block()
             self.in_link = False
         given = dict(attrs)
-        marked = (
-            "hidden" in given
-            or given.get("role") in ROLES
-            or not MARKS.isdisjoint(re.findall(r"[a-z]+", f"{given.get('class')} {given.get('id')}".lower()))
-        )
-        if tag in VOID or (tag in INLINE or tag in OPEN_ENDED) and not (marked and tag not in ("html", "body")):
+        unseen = "hidden" in given or given.get("role") in ROLES
+        marked = not MARKS.isdisjoint(f"{given.get('class')} {given.get('id')}".lower().split())
+        if tag in VOID or (tag in INLINE or tag in OPEN_ENDED) and not ((unseen or marked) and tag not in ("html", "body")):
             return
-        _, dropped, article = self.open[-1] if self.open else ("", False, False)
+        _, dropped, article, part = self.open[-1] if self.open else ("", False, False, None)
         furniture = tag in FURNITURE and not (tag == "header" and article)
-        self.open.append((tag, dropped or marked or furniture or tag in UNSEEN, article or tag in ("article", "main")))
+        if marked or tag in ("article", "main"):
+            self.end_block()
+            part = Part(tag, marked, part)
+            self.page_parts.append(part)
+        self.open.append((tag, dropped or unseen or furniture or tag in UNSEEN, article or tag in ("article", "main"), part))
         self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,6 +153,31 @@ class BlockParser(HTMLParser):
             self.linked += len(data.split())
 
 
+    def unmarked_blocks(self) -> list[Block]:
+        """Blocks outside marked parts; those that are or hold the main element or the longest article do not count as marked."""
+        for part in reversed(self.page_parts):
+            if part.holder:
+                part.holder.words += part.words
+        wanted = [p for p in self.page_parts if p.tag == "main" and p.words]
+        longest = max((p for p in self.page_parts if p.tag in ("article", "main")), key=lambda p: p.words, default=None)
+        inside = {longest}
+        for part in self.page_parts:
+            if longest and part.holder in inside:
+                inside.add(part)
+        # Articles outside a longer main element are comments or teasers.
+        articles = [p for p in self.page_parts if p.tag == "article" and p in inside]
+        wanted += [max(articles, key=lambda p: p.words)] if articles else []
+        held = set()
+        for part in wanted:
+            while part and part not in held:
+                held.add(part)
+                part.marked = False
+                part = part.holder
+        for part in self.page_parts:
+            part.marked = part.marked or part.holder is not None and part.holder.marked
+        return [b for b in self.blocks if not (b.part and b.part.marked)]
+
+
 def nearest_labels(labels: list[bool | None]) -> list[bool]:
     """Open labels take the nearest decided one; text on a tie or where none is decided."""
     far = len(labels) + 1
@@ -159,7 +200,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = [b for b in parser.blocks if b.article] or parser.blocks
+    found = parser.unmarked_blocks()
+    blocks = [b for b in found if b.article] or found
     labels = [b.label() for b in blocks]
     kept = nearest_labels(labels)
     # A list of links inside a marked article does not make boilerplate of its link-free neighbours.
