@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.llm import exact_dedup, fingerprints, jaccard_join, language, main_text, mixing, neighbours, piece_codec, quality, substring_dedup, url_filter
+from cellscope.llm import (
+    exact_dedup,
+    fingerprints,
+    hard_negatives,
+    jaccard_join,
+    language,
+    main_text,
+    mixing,
+    neighbours,
+    packing,
+    piece_codec,
+    quality,
+    substring_dedup,
+    token_alignment,
+    url_filter,
+    word_tokens,
+)
 from cellscope.llm.samples import held_out
 from cellscope.session import ensure_importable
 from cellscope.sources.tables import scan_table
 
 
+def _tokenizer_file(name: str) -> str:
+    """Text of a tokenizer file, which travels to the executors with the tasks."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     model = piece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
@@ -125,3 +148,37 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 % or more, directly or through others."""
     return jaccard_join.similar_groups(scan_table(spark, folder, "documents"), shingle=3, percent=90)
+
+
+#: Put after every document of a packed sequence.
+END_OF_DOCUMENT = 1
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every part of every document in training sequences of 2048 tokens."""
+    file = _tokenizer_file("word_bpe_49k.json")
+    docs = scan_table(spark, folder, "documents")
+    pieces = packing.pack(docs, lambda texts: word_tokens.encoder_of(file).encode(texts), end_id=END_OF_DOCUMENT)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common these links are."""
+    model = piece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = scan_table(spark, folder, "documents")
+    aligned = token_alignment.align(docs, _tokenizer_file("byte_bpe_50k.json"), model, shown=lambda groups: hashlib.sha256(groups).hexdigest())
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of other labels that score nearly as high as an anchor's own positives.
+
+    Components become whole numbers, so scores are exact. Every seventh id carries the next
+    label, as wrongly labelled rows do, and every hundredth is an anchor.
+    """
+    rows = scan_table(spark, folder, "embeddings").where(hard_negatives.finite(F.col("embedding")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    rows = rows.select("vec_id", moved.alias("label"), whole.alias("vector"))
+    found = hard_negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+    return found.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
