@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.llm.storage import stored
-from cellscope.llm.word_memo import Lists, WordMemo, ends_by_text
+from cellscope.llm.word_memo import Lists, WordMemo
 from cellscope.llm.word_tokens import PLAIN, bytes_of_letters
 from cellscope.session import ensure_importable
 
@@ -36,11 +36,11 @@ SPACE = "▁"
 #: Texts that are aligned at once.
 ROWS = 500
 #: Distinct links of documents that one chunk holds; one document more may follow.
-CHUNK_LINKS = 3_000_000
+CHUNK_LINKS = 2_000_000
 #: Chunks that one task can number.
 IDS_OF_TASK = 2**20
 #: Words that are remembered with their tokens, links and groups.
-MAX_WORDS = 600_000
+MAX_WORDS = 500_000
 
 
 def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,18 +145,16 @@ class Aligner:
         """Per text: its numbers of A tokens, B tokens and groups; the id pairs of all links; its groups as text."""
         words, count = self.memo.words_of([f" {text}" if text else "" for text in texts])
         facts, links, groups = self.memo.columns
-        sums = np.zeros((words.size + 1, 4), np.int64)
-        np.cumsum(facts.values.reshape(-1, 4)[words], axis=0, out=sums[1:])
-        ends = np.cumsum(count)
-        numbers = sums[ends] - sums[ends - count]
-        pairs = np.split(links.gathered(words), ends_by_text(links.sizes[words], count)[:-1])
-        joined = groups.gathered(words).tobytes()
-        stops = ends_by_text(groups.sizes[words], count).tolist()
-        start = 0
-        for own, n, pair, stop in zip(numbers, count.tolist(), pairs, stops, strict=True):
+        end = 0
+        for n in count.tolist():
+            own = words[end : end + n]
+            end += n
+            *numbers, joins = facts.gathered(own).reshape(-1, 4).sum(axis=0)
             # A word that its tokens do not join to spoils the text.
-            yield (own[:3], pair, joined[start : stop - 1]) if n and own[3] == n else (np.zeros(3, np.int64), pair[:0], b"")
-            start = stop
+            if n and joins == n:
+                yield np.array(numbers), links.gathered(own), groups.gathered(own)[:-1].tobytes()
+            else:
+                yield np.zeros(3, np.int64), np.empty(0, np.int64), b""
 
 
 @lru_cache(maxsize=1)

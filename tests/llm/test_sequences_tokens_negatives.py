@@ -110,7 +110,7 @@ class Bytes:
         self.bytes_of = aligner.a_bytes
 
 
-@pytest.mark.parametrize("chunk", [3_000_000, 50])
+@pytest.mark.parametrize("chunk", [2_000_000, 50])
 def test_alignment_equals_all_spans(docs, monkeypatch, chunk):
     monkeypatch.setattr(token_alignment, "CHUNK_LINKS", chunk)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
