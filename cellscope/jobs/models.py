@@ -9,7 +9,7 @@ model is fitted once per data version rather than once per question.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,6 +58,27 @@ def _split(spark: SparkSession, folder: str, nat: DataFrame | None = None) -> Da
     return FT.split_train_test(nat if nat is not None else national(spark, folder))
 
 
+TESTED = " tested on "
+
+
+def trained_on(entry: R.ModelVersion | None) -> str | None:
+    """Fingerprint of the training rows of a registered model."""
+    return entry and entry.fingerprint.partition(TESTED)[0]
+
+
+def test_errors(scored: DataFrame, actual: str = TARGET, predicted: str = "predicted_gb") -> dict[str, float]:
+    """Mean absolute and root mean squared error, as registered with a model; without test rows there are none."""
+    found = error_metrics(scored, actual, predicted).first()
+    return {f"test_{name}": found[name] for name in ("mae", "rmse") if found[name] is not None}
+
+
+def with_current_errors(reg: R.ModelRegistry, entry: R.ModelVersion, tested: str, errors: Callable[[], dict[str, float]]) -> R.ModelVersion:
+    """The version with errors on the present test rows, which are worked out again only if these changed."""
+    if entry.fingerprint.partition(TESTED)[2] == tested:
+        return entry
+    return reg.update_metrics(entry, errors(), f"{trained_on(entry)}{TESTED}{tested}")
+
+
 # -- anomaly model -----------------------------------------------------------------
 def _fit_anomaly(spark: SparkSession, folder: str, fingerprint: str, nat: DataFrame) -> R.ModelVersion:
     train = _split(spark, folder, nat).filter(F.col("split") == "train")
@@ -131,18 +152,18 @@ def traffic_model(spark: SparkSession, folder: str, refit: bool = False, nat: Da
     feats = FT.traffic_features(nat)
     train = feats.filter(F.col("split") == "train")
     test = feats.filter(F.col("split") == "test")
-    fp = R.training_fingerprint(train, ["measure_date", *TRAFFIC_FEATURES, TARGET], BOOSTING.describe())
+    columns = ["measure_date", *TRAFFIC_FEATURES, TARGET]
+    fp = R.training_fingerprint(train, columns, BOOSTING.describe())
     entry = reg.find(TRAFFIC_MODEL, VERSION)
-    if refit or entry is None or entry.fingerprint != fp:
-        model = boosting.fit(train, TRAFFIC_FEATURES, TARGET, BOOSTING)
-        scored = boosting.predict(model, test, TRAFFIC_FEATURES, "predicted_gb")
-        err = F.col(TARGET) - F.col("predicted_gb")
-        m = scored.agg(F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse")).collect()[0]
+    if refit or trained_on(entry) != fp:
         entry = reg.register(
-            TRAFFIC_MODEL, VERSION, R.KIND_BOOSTED, R.save_boosted(model), TRAFFIC_FEATURES,
-            "Boosted regression trees for national daily traffic (GB)",
-            {f"test_{k}": v for k, v in m.asDict().items() if v is not None}, fp,
+            TRAFFIC_MODEL, VERSION, R.KIND_BOOSTED, R.save_boosted(boosting.fit(train, TRAFFIC_FEATURES, TARGET, BOOSTING)),
+            TRAFFIC_FEATURES, "Boosted regression trees for national daily traffic (GB)", {}, fp,
         )
+    entry = with_current_errors(
+        reg, entry, R.training_fingerprint(test, columns, ""),
+        lambda: test_errors(boosting.predict(reg.load(entry), test, TRAFFIC_FEATURES, "predicted_gb")),
+    )
     return reg, entry, feats
 
 

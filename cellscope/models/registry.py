@@ -13,6 +13,7 @@ features by position and returning a struct with ``output_feature_0``.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import time
 from collections.abc import Mapping, Sequence
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellscope.models import boosting
+from cellscope.models import boosting, by_area
 from cellscope.models.iforest import IsolationForestModel, average_path_length, predict_from_score
 from cellscope.sources.store import read_latest, replace_table
 from cellscope.session import ensure_importable
@@ -34,6 +35,10 @@ from cellscope.sources.tables import read_if_present
 OUTPUT = "OUTPUT_FEATURE_0"
 KIND_FOREST = "isolation_forest"
 KIND_BOOSTED = "boosted_trees"
+KIND_AREA_FOREST = "area_isolation_forest"
+KIND_AREA_BOOSTED = "area_boosted_trees"
+#: Models that score a row by its area; the area id is the first of their features.
+AREA_KINDS = (KIND_AREA_FOREST, KIND_AREA_BOOSTED)
 
 META_SCHEMA = T.StructType(
     [
@@ -164,6 +169,14 @@ class ModelRegistry:
         replace_table(kept.unionByName(new_row), self.meta_root)
         return entry
 
+    def update_metrics(self, entry: ModelVersion, metrics: Mapping[str, float], fingerprint: str) -> ModelVersion:
+        """Replace the metrics of a version whose model stays as it is."""
+        own = (F.col("model_name") == entry.model_name) & (F.col("version") == entry.version)
+        stored = F.create_map(*[F.lit(v) for pair in metrics.items() for v in pair]).cast("map<string,double>")
+        changed = {"metrics": F.when(own, stored).otherwise(F.col("metrics")), "fingerprint": F.when(own, F.lit(fingerprint)).otherwise(F.col("fingerprint"))}
+        replace_table(self.table().withColumns(changed), self.meta_root)
+        return dataclasses.replace(entry, metrics=dict(metrics), fingerprint=fingerprint)
+
     # -- defaults -------------------------------------------------------------
     def set_default(self, name: str, version: str, at: dt.datetime | None = None) -> None:
         at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -206,10 +219,15 @@ class ModelRegistry:
     def _load(self, entry: ModelVersion):
         if entry.kind == KIND_BOOSTED:
             return GBTRegressionModel.load(entry.artefact)
+        if entry.kind == KIND_AREA_BOOSTED:
+            return by_area.load_boosting(self.spark, entry.artefact)
         nodes = self.spark.read.parquet(f"{entry.artefact}/nodes").toPandas()  # bounded by the model size
         params = self.spark.read.parquet(f"{entry.artefact}/params").collect()[0]
-        return IsolationForestModel(tuple(params["features"]), nodes, int(params["sample_size"]),
-                                    float(params["offset"]), float(params["contamination"]))
+        forest = IsolationForestModel(tuple(params["features"]), nodes, int(params["sample_size"]),
+                                      float(params["offset"]), float(params["contamination"]))
+        if entry.kind == KIND_AREA_FOREST:
+            return by_area.AreaForest(forest, self.spark.read.parquet(f"{entry.artefact}/offsets"))
+        return forest
 
     def run(self, df: DataFrame, name: str, version: str | None = None) -> DataFrame:
         """Score ``df`` with a registered version; feature columns match by name, any order or case."""
@@ -221,6 +239,10 @@ class ModelRegistry:
         cols = [F.col(by_lower[f.lower()]) for f in entry.features]
         model = self.load(entry)
         out = entry.output.lower()
+        if entry.kind == KIND_AREA_BOOSTED:
+            return model.predict(df, out, cols[1:], cols[0])
+        if entry.kind == KIND_AREA_FOREST:
+            return model.score(df, out, cols[1:], cols[0]).withColumn(out, predict_from_score(F.col(out)))
         if entry.kind == KIND_BOOSTED:
             tmp = df.withColumns({f"__x{i}": c for i, c in enumerate(cols)})
             names = [f"__x{i}" for i in range(len(cols))]
@@ -232,6 +254,8 @@ class ModelRegistry:
     def sql_column(self, name: str, version: str | None = None) -> tuple[ModelVersion, callable]:
         """A vectorised UDF taking the features by position and returning ``struct<output_feature_0>``."""
         entry = self.get(name, version)
+        if entry.kind in AREA_KINDS:
+            raise ValueError(f"{entry.model_name} scores by area; use run")
         ensure_importable(self.spark)
         if entry.kind == KIND_BOOSTED:
             key = (self.spark.sparkContext.applicationId, entry.artefact, "nodes")
@@ -287,6 +311,14 @@ def save_forest(spark: SparkSession, model: IsolationForestModel):
     return save
 
 
+def save_area_forest(spark: SparkSession, model: by_area.AreaForest):
+    def save(path: str) -> None:
+        save_forest(spark, model.forest)(path)
+        model.save(path)
+
+    return save
+
+
 def save_boosted(model: GBTRegressionModel):
     def save(path: str) -> None:
         model.write().overwrite().save(path)
