@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.jobs import daily as JD
 from cellscope.operators.merge import QualityTable
+from cellscope.operators.monthly_view import AREA_MEANS, MonthlyView, area_months
 from cellscope.sources import landed as L
 from cellscope.sources import loaders
 from cellscope.sources.tables import scan_table, table_path, workspace
+from cellscope.streaming.ingest import landed_stream, queue_arrivals, run_ingest
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,21 +72,43 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("table_name", F.col("row_count").cast("bigint"), F.col("position").cast("int"))
 
 
-def merge_quality_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every matching landed file into the curated history, each file once."""
+def merged_quality(spark: SparkSession, folder: str) -> QualityTable:
+    """The quality history with every matching landed file merged into it, each file once."""
     table = QualityTable(spark, workspace(spark, folder, "network_quality_merged"))
     table.merge_history(scan_table(spark, folder, S.NETWORK_QUALITY))
     table.merge_files(landed_files(spark, folder))
-    return table.current()
+    return table
 
 
-def ingest_quality_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream landed files into a merged quality table (restartable) and return the table."""
-    from cellscope.streaming.ingest import landed_stream, queue_arrivals, run_ingest
+def merge_quality_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every matching landed file into the curated history, each file once."""
+    return merged_quality(spark, folder).current()
+
 
+def _streamed(spark: SparkSession, folder: str, files_per_batch: int | None, after_merge: Callable[[QualityTable], object] | None = None) -> QualityTable:
+    """The quality history with landed files streamed into it."""
     root = workspace(spark, folder, "network_quality_streamed")
     table = QualityTable(spark, root)
     table.merge_history(scan_table(spark, folder, S.NETWORK_QUALITY))
     queue_arrivals(landed_files(spark, folder), f"{root}/arrivals")
-    run_ingest(landed_stream(spark, f"{root}/arrivals"), table, f"{root}/_stream_checkpoint")
-    return table.current()
+    arrivals = landed_stream(spark, f"{root}/arrivals", max_files_per_trigger=files_per_batch)
+    run_ingest(arrivals, table, f"{root}/_stream_checkpoint", after_merge=after_merge and (lambda: after_merge(table)))
+    return table
+
+
+def ingest_quality_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream landed files into a merged quality table (restartable) and return the table."""
+    return _streamed(spark, folder, None).current()
+
+
+def stream_area_months(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Monthly quality of every area, brought up to date after each batch of streamed files."""
+
+    def view(table: QualityTable) -> MonthlyView:
+        return MonthlyView(table, "area_months", area_months)
+
+    months = view(_streamed(spark, folder, files_per_batch, lambda table: view(table).refresh()))
+    # Without new files no batch ran, and another job may have merged some before.
+    months.refresh()
+    when = [F.year("measure_date").alias("measure_year"), F.month("measure_date").alias("measure_month")]
+    return months.current().select("area_id", *when, "days", *AREA_MEANS, "total_traffic")

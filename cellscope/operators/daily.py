@@ -30,12 +30,19 @@ def daily_network(quality: DataFrame, weather: DataFrame, by: Sequence[str] = ()
     series, one row per day; ``by=("region_name",)`` or similar adds grouping keys.
     Means are the correctly rounded doubles of the exact decimal means.
     """
-    keys = [*by, "measure_date"]
+    return beside_weather(daily_means(quality, by), weather, by)
+
+
+def daily_means(quality: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Means of the five model measures per day, and per ``by``."""
     means = [exact_mean(m, S.MEASURE_SCALE[m]).alias(m) for m in S.DAILY_MEASURES]
-    per_day = quality.groupBy(*keys).agg(*means)
+    return quality.groupBy(*by, "measure_date").agg(*means)
+
+
+def beside_weather(per_day: DataFrame, weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Daily means with the weather features of their day, if there are any."""
     feats = F.broadcast(weather_features(weather))
-    out = per_day.join(feats, "measure_date", "left")
-    return out.select(*by, *S.DAILY_COLUMNS)
+    return per_day.join(feats, "measure_date", "left").select(*by, *S.DAILY_COLUMNS)
 
 
 def daily_network_by_area(quality: DataFrame, weather: DataFrame) -> DataFrame:

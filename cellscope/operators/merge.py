@@ -83,13 +83,17 @@ class QualityTable:
         rows = read_if_present(self.spark, path, schema)
         return rows if rows is not None else self.spark.createDataFrame([], schema)
 
+    def merges(self) -> dict[str | None, str]:
+        """The merge that last wrote each month; its rows never change afterwards."""
+        newest = self._log(self.commits, _COMMITS_SCHEMA).groupBy("year_month").agg(F.max_by("merge", "number").alias("merge"))
+        return {r.year_month: r.merge for r in newest.collect()}  # one row per calendar month
+
     def _stored(self, months: Sequence[str | None] | None = None) -> DataFrame:
         """Ranked rows of the given months, or of all."""
-        newest = self._log(self.commits, _COMMITS_SCHEMA).groupBy("year_month").agg(F.max_by("merge", "number").alias("merge"))
         paths = [
-            f"{self.data}/merge={r.merge}/year_month={r.year_month or '__HIVE_DEFAULT_PARTITION__'}"
-            for r in newest.collect()  # one row per calendar month
-            if months is None or r.year_month in months
+            f"{self.data}/merge={merge}/year_month={month or '__HIVE_DEFAULT_PARTITION__'}"
+            for month, merge in self.merges().items()
+            if months is None or month in months
         ]
         if not paths:
             return self.spark.createDataFrame([], _STORED_SCHEMA).drop("merge", "year_month")
@@ -122,8 +126,9 @@ class QualityTable:
         self._merge(ranked_history(history.where(touched)), months)
         self.spark.createDataFrame(changed, _MARKS_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_log)
 
-    def current(self) -> DataFrame:
-        return quality_rows(self._stored())
+    def current(self, months: Sequence[str | None] | None = None) -> DataFrame:
+        """Current rows of the given months, or of all."""
+        return quality_rows(self._stored(months))
 
     def merged_files(self) -> DataFrame:
         return self._log(self.files_log, _FILES_SCHEMA)

@@ -10,6 +10,8 @@ with any batch size, ends with the same table as one batch merge over all files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +42,17 @@ def landed_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
 
 def run_ingest(
     stream: DataFrame, table: QualityTable, checkpoint: str, pattern: str = L.QUALITY_FILE_PATTERN,
-    available_now: bool = True, processing_time: str | None = None,
+    available_now: bool = True, processing_time: str | None = None, after_merge: Callable[[], None] | None = None,
 ):
-    """Start the ingest query; with ``available_now`` it processes what has landed and stops."""
+    """Start the ingest query; with ``available_now`` it processes what has landed and stops.
+
+    ``after_merge`` runs after each batch is merged, to bring tables up to date that derive from the merged one.
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge_files(batch, pattern)
+        if after_merge:
+            after_merge()
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
