@@ -26,6 +26,8 @@ from cellscope.sources.tables import workspace
 ANOMALY_MODEL = "NQ_ISOLATION_FOREST"
 TRAFFIC_MODEL = "NQ_TRAFFIC_XGBOOST"
 VERSION = "V1"
+#: The version that a promotion trains on newer days.
+RETRAINED = "V2"
 
 ANOMALY_FEATURES = [
     "call_drop_rate", "avg_download_mbps", "avg_latency_ms", "packet_loss_rate", "precipitation_mm", "wind_speed_kmh",
@@ -231,6 +233,36 @@ def default_version(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def promote_traffic_model(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Both versions of the traffic model on days that neither has seen; the better one becomes the default.
+
+    The second version learns from all days before ``cutoff``. A version is only trained, and
+    the default only switched, when that changes something.
+    """
+    reg, first, feats = traffic_model(spark, folder)
+    older, unseen = feats.where(F.col("measure_date") < F.lit(cutoff)), feats.where(F.col("measure_date") >= F.lit(cutoff))
+    columns = ["measure_date", *TRAFFIC_FEATURES, TARGET]
+    fp = R.training_fingerprint(older, columns, BOOSTING.describe())
+    second = reg.find(TRAFFIC_MODEL, RETRAINED)
+    if trained_on(second) != fp:
+        second = reg.register(
+            TRAFFIC_MODEL, RETRAINED, R.KIND_BOOSTED, R.save_boosted(boosting.fit(older, TRAFFIC_FEATURES, TARGET, BOOSTING)), TRAFFIC_FEATURES,
+            f"Boosted regression trees for national daily traffic (GB), trained on days before {cutoff}", {}, fp, replace=False,
+        )
+
+    def errors(entry: R.ModelVersion) -> dict[str, float]:
+        return test_errors(boosting.predict(reg.load(entry), unseen, TRAFFIC_FEATURES, "predicted_gb"))
+
+    found = {VERSION: errors(first), RETRAINED: errors(second)}
+    with_current_errors(reg, second, R.training_fingerprint(unseen, columns, ""), lambda: found[RETRAINED])
+    better = RETRAINED if found[VERSION] and found[RETRAINED]["test_rmse"] < found[VERSION]["test_rmse"] else VERSION
+    if reg.default_version(TRAFFIC_MODEL) != better:
+        reg.set_default(TRAFFIC_MODEL, better)
+    days = {VERSION: feats.where("split = 'train'").count(), RETRAINED: older.count()}
+    rows = [(v, days[v], unseen.count(), own.get("test_mae"), own.get("test_rmse"), v == better) for v, own in found.items()]
+    return spark.createDataFrame(rows, "version string, train_days bigint, test_days bigint, mae double, rmse double, is_default boolean")
+
+
 # -- recent windows ----------------------------------------------------------------
 def recent_anomalies(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     nat = national(spark, folder)

@@ -19,6 +19,13 @@ QUALITY_METRICS = [
 ]
 
 
+EQUIPMENT_METRICS = ["total_base_stations", "total_capacity", "avg_load"]
+WEATHER_METRICS = [
+    "period_avg_temperature", "period_max_temperature", "period_min_temperature", "period_avg_rainfall",
+    "period_avg_humidity", "period_avg_sunlight", "period_total_snowfall", "period_avg_wind_speed",
+]
+
+
 def bound_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The model's tables bound to current data: curated quality, distinct equipment, daily weather.
 
@@ -45,7 +52,7 @@ def metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def equipment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     out = SM.query(
-        NETWORK_MODEL, bound_tables(spark, folder), ["total_base_stations", "total_capacity", "avg_load"],
+        NETWORK_MODEL, bound_tables(spark, folder), EQUIPMENT_METRICS,
         ["region_name", "equipment_status"],
         extra=[F.count(F.lit(1)).cast("bigint").alias("area_count")],
     )
@@ -55,12 +62,15 @@ def equipment_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    names = [
-        "period_avg_temperature", "period_max_temperature", "period_min_temperature", "period_avg_rainfall",
-        "period_avg_humidity", "period_avg_sunlight", "period_total_snowfall", "period_avg_wind_speed",
-    ]
-    out = SM.query(NETWORK_MODEL, bound_tables(spark, folder), names, ["weather_year", "weather_month"])
-    return out.select("weather_year", "weather_month", *[F.col(n).cast("double").alias(n) for n in names])
+    out = SM.query(NETWORK_MODEL, bound_tables(spark, folder), WEATHER_METRICS, ["weather_year", "weather_month"])
+    return out.select("weather_year", "weather_month", *[F.col(n).cast("double").alias(n) for n in WEATHER_METRICS])
+
+
+def region_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """All metrics side by side by region and month; equipment and weather count once per region and month."""
+    by = ["region_name", "measure_year", "measure_month"]
+    out = SM.query(NETWORK_MODEL, bound_tables(spark, folder), QUALITY_METRICS + EQUIPMENT_METRICS + WEATHER_METRICS, by)
+    return out.select(*by, *QUALITY_METRICS, *EQUIPMENT_METRICS, *[F.col(n).cast("double").alias(n) for n in WEATHER_METRICS])
 
 
 def metrics_across_relationship(spark: SparkSession, folder: str) -> DataFrame:

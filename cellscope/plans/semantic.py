@@ -130,6 +130,14 @@ class SemanticModel:
             raise KeyError(f"dimension {name!r} is ambiguous")
         return hits[0] if hits else None
 
+    def bridge_to(self, table: str, names: Sequence[str]) -> Relationship:
+        """The relationship to ``table`` from one whose rows have all the named dimensions."""
+        for own in self.relationships:
+            if own.right == table and all(self.dimension_from(own.left, name) for name in names):
+                return own
+        missing = next(name for name in names if self.dimension_from(table, name) is None)
+        raise KeyError(f"metrics of {table} have no dimension {missing!r}")
+
     def relationship(self, left: str, right: str) -> Relationship:
         for r in self.relationships:
             if r.left == left and r.right == right:
@@ -182,6 +190,29 @@ def _conditions(model: SemanticModel, base_table: str, where: Column | Filters |
     return {d.table for d, _ in reached}, [test(_dimension_column(d, base_table)) for d, test in reached]
 
 
+def _bridged(
+    model: SemanticModel, table: str, tables: Mapping[str, DataFrame], names: Sequence[str], where: Column | Filters | None
+) -> DataFrame:
+    """Rows of ``table`` beside the dimension values with which another table's rows refer to them.
+
+    Each row comes once for each combination of values, however many rows refer to it. Rows
+    that none refers to have no values and are left out.
+    """
+    own = model.bridge_to(table, names)
+    dims = [model.dimension_from(own.left, name) for name in names]
+    by_name = None if isinstance(where, Column) else where
+    filtered, conditions = _conditions(model, own.left, by_name)
+    between = _attach(model, own.left, tables[own.left], tables, filtered | {d.table for d in dims})
+    for condition in conditions:
+        between = between.filter(condition)
+    values = [_dimension_column(d, own.left).alias(f"_dim_{d.name}") for d in dims]
+    keys = [F.col(left).alias(f"_key_{right}") for left, right in zip(own.left_key, own.right_key, strict=True)]
+    pairs = between.select(*values, *keys).distinct()
+    rows = tables[table] if by_name is where else tables[table].filter(where)
+    met = reduce(lambda a, b: a & b, [F.col(key) == F.col(f"_key_{key}") for key in own.right_key])
+    return pairs.join(rows, met)
+
+
 def query(
     model: SemanticModel,
     tables: Mapping[str, DataFrame],
@@ -195,7 +226,9 @@ def query(
     Metrics of one table are computed over that table (plus any many-to-one joins its
     dimensions and filters need). Metrics of several tables are computed per table, each
     with its own dimension of that name or else a related table's, and joined on the
-    dimension values with null-safe equality.
+    dimension values with null-safe equality. A table that lacks a dimension takes them all
+    from a table that refers to it: rainfall by region is that of the days on which the
+    region's areas were measured, and each day counts once in a region.
 
     ``where`` maps dimension names to conditions. A condition restricts every table that has
     the dimension or is related to one that has it; others, such as a snapshot without
@@ -210,14 +243,17 @@ def query(
     parts = []
     for table_name, ms in by_table.items():
         dims = [model.dimension_from(table_name, d) for d in dimensions]
+        aggs = [_metric_column(model, m, tables[table_name]) for m in ms] + (list(extra) if not parts else [])
         if None in dims:
-            raise KeyError(f"metrics of {table_name} have no dimension {dimensions[dims.index(None)]!r}")
+            frame = _bridged(model, table_name, tables, dimensions, where)
+            dims = [model.dimension_from(model.bridge_to(table_name, dimensions).left, d) for d in dimensions]
+            parts.append((dims, frame.groupBy(*[F.col(f"_dim_{d.name}").alias(d.name) for d in dims]).agg(*aggs)))
+            continue
         filtered, conditions = _conditions(model, table_name, where)
         frame = _attach(model, table_name, tables[table_name], tables, filtered | {d.table for d in dims})
         for condition in conditions:
             frame = frame.filter(condition)
         grouped = frame.groupBy(*[_dimension_column(d, table_name).alias(d.name) for d in dims])
-        aggs = [_metric_column(model, m, tables[table_name]) for m in ms] + (list(extra) if not parts else [])
         parts.append((dims, grouped.agg(*aggs)))
 
     if len(parts) == 1:
