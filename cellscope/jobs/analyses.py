@@ -15,13 +15,19 @@ from cellscope.sources.tables import scan_table
 QUALITY_MEANS = [src for _, src in A.QUALITY_MEANS]
 
 
+def _years(*years: int) -> tuple[dt.date, dt.date]:
+    """First and last day from the earliest to the latest of some years."""
+    return dt.date(min(years), 1, 1), dt.date(max(years), 12, 31)
+
+
 def congested_area_trend(spark: SparkSession, folder: str, status: str = S.STATUS_CONGESTED) -> DataFrame:
     q = JD.quality(spark, folder, ["total_traffic_gb", "call_drop_rate"])
     return A.congested_area_trend(q, JD.equipment(spark, folder), status)
 
 
 def traffic_growth_top(spark: SparkSession, folder: str, year_a: int = 2024, year_b: int = 2025, k: int = 5) -> DataFrame:
-    return A.traffic_growth_top(JD.quality(spark, folder, ["total_traffic_gb"]), year_a, year_b, k)
+    q = JD.quality(spark, folder, ["total_traffic_gb"], *_years(year_a, year_b))
+    return A.traffic_growth_top(q, year_a, year_b, k)
 
 
 def rain_vs_dry(spark: SparkSession, folder: str, threshold_mm: float = 1.0) -> DataFrame:
@@ -37,7 +43,7 @@ def areas_by_status(spark: SparkSession, folder: str, status: str = S.STATUS_WAR
 
 
 def monthly_speed_trend(spark: SparkSession, folder: str, year: int = 2025, region: str | None = None) -> DataFrame:
-    q = JD.quality(spark, folder, ["avg_download_mbps", "region_name"])
+    q = JD.quality(spark, folder, ["avg_download_mbps", "region_name"], *_years(year))
     return A.monthly_speed_trend(q, JD.weather(spark, folder), year, region)
 
 
@@ -56,5 +62,5 @@ def equipment_load_trend(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_across_tables(
     spark: SparkSession, folder: str, first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2025, 12, 31)
 ) -> DataFrame:
-    q = JD.quality(spark, folder, ["avg_download_mbps", "total_traffic_gb"])
+    q = JD.quality(spark, folder, ["avg_download_mbps", "total_traffic_gb"], first, last)
     return A.metrics_across_tables(q, JD.equipment(spark, folder), JD.weather(spark, folder), first, last)

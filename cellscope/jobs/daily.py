@@ -7,19 +7,35 @@ return a scan of the stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.operators import daily as D
-from cellscope.operators.curate import curated_quality, curated_quality_for_storage, distinct_equipment
+from cellscope.operators.curate import distinct_equipment
+from cellscope.operators.merge import following
 from cellscope.operators.weather import daily_weather as weather_rollup
 from cellscope.sources.store import replace_table
-from cellscope.sources.tables import scan_table, workspace
+from cellscope.sources.tables import scan_table, table_path, workspace
+
 
+def quality(spark: SparkSession, folder: str, columns: list[str] | None = None, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Current quality rows (latest delivery per area and day), optionally only some columns or days.
 
-def quality(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Current quality rows (latest delivery per area and day), optionally only some columns."""
-    return curated_quality(scan_table(spark, folder, S.NETWORK_QUALITY), columns)
+    They are read from a stored table, one folder per month, that takes in new history files
+    before it is read. Months outside the asked days are not read.
+    """
+    table = following(spark, workspace(spark, folder, "network_quality"), table_path(folder, S.NETWORK_QUALITY))
+    if first or last:
+        within = [m for m in table.merges() if m and (not first or m >= f"{first:%Y-%m}") and (not last or m <= f"{last:%Y-%m}")]
+        rows = table.current(within)
+    else:
+        rows = table.current()
+    for day, kept in ((first, F.col("measure_date") >= F.lit(first)), (last, F.col("measure_date") <= F.lit(last))):
+        rows = rows.where(kept) if day else rows
+    return rows.select([c for c in S.QUALITY_COLUMNS if columns is None or c in {"area_id", "measure_date", "loaded_at", *columns}])
 
 
 def weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,10 +51,8 @@ def national(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_network_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the curated quality history partitioned by year-month and return it."""
-    rows = curated_quality_for_storage(scan_table(spark, folder, S.NETWORK_QUALITY))
-    stored = replace_table(rows, workspace(spark, folder, "network_quality_curated"), ["year_month"])
-    return stored.select(*S.QUALITY_COLUMNS)
+    """Bring the stored quality table up to date with the history and return it."""
+    return quality(spark, folder)
 
 
 def daily_weather(spark: SparkSession, folder: str) -> DataFrame:

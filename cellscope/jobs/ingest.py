@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.jobs import daily as JD
-from cellscope.operators.merge import QualityTable
+from cellscope.operators.merge import QualityTable, following
 from cellscope.operators.monthly_view import AREA_MEANS, MonthlyView, area_months
 from cellscope.sources import landed as L
 from cellscope.sources import loaders
@@ -74,8 +74,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_quality(spark: SparkSession, folder: str) -> QualityTable:
     """The quality history with every matching landed file merged into it, each file once."""
-    table = QualityTable(spark, workspace(spark, folder, "network_quality_merged"))
-    table.merge_history(scan_table(spark, folder, S.NETWORK_QUALITY))
+    table = following(spark, workspace(spark, folder, "network_quality_merged"), table_path(folder, S.NETWORK_QUALITY))
     table.merge_files(landed_files(spark, folder))
     return table
 
@@ -87,12 +86,10 @@ def merge_quality_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def _streamed(spark: SparkSession, folder: str, files_per_batch: int | None, after_merge: Callable[[QualityTable], object] | None = None) -> QualityTable:
     """The quality history with landed files streamed into it."""
-    root = workspace(spark, folder, "network_quality_streamed")
-    table = QualityTable(spark, root)
-    table.merge_history(scan_table(spark, folder, S.NETWORK_QUALITY))
-    queue_arrivals(landed_files(spark, folder), f"{root}/arrivals")
-    arrivals = landed_stream(spark, f"{root}/arrivals", max_files_per_trigger=files_per_batch)
-    run_ingest(arrivals, table, f"{root}/_stream_checkpoint", after_merge=after_merge and (lambda: after_merge(table)))
+    table = following(spark, workspace(spark, folder, "network_quality_streamed"), table_path(folder, S.NETWORK_QUALITY))
+    queue_arrivals(landed_files(spark, folder), f"{table.root}/arrivals")
+    arrivals = landed_stream(spark, f"{table.root}/arrivals", max_files_per_trigger=files_per_batch)
+    run_ingest(arrivals, table, f"{table.root}/_stream_checkpoint", after_merge=after_merge and (lambda: after_merge(table)))
     return table
 
 

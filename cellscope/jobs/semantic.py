@@ -26,18 +26,19 @@ WEATHER_METRICS = [
 ]
 
 
-def bound_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def bound_tables(spark: SparkSession, folder: str, first: dt.date | None = None, last: dt.date | None = None) -> dict[str, DataFrame]:
     """The model's tables bound to current data: curated quality, distinct equipment, daily weather.
 
     Daily weather values are rounded to at most two decimals, so they are bound as
     decimals: period means and sums over days are then exact and independent of order.
+    Of quality, only the days from ``first`` to ``last`` are read if these are given.
     """
     weather = JD.weather(spark, folder)
     weather = weather.withColumns(
         {c: F.col(c).cast("decimal(12,2)") for c in S.WEATHER_COLUMNS if c != "weather_date"}
     )
     return {
-        QUALITY: JD.quality(spark, folder),
+        QUALITY: JD.quality(spark, folder, None, first, last),
         EQUIPMENT: JD.equipment(spark, folder),
         WEATHER: weather,
     }
@@ -119,7 +120,7 @@ def facts_where(
 ) -> DataFrame:
     """The area-days of a period on which areas at one load status had at least ``rainfall_mm`` of rain."""
     rows = SM.facts(
-        NETWORK_MODEL, bound_tables(spark, folder), QUALITY,
+        NETWORK_MODEL, bound_tables(spark, folder, first, last), QUALITY,
         [(QUALITY, "download_speed_fact"), (QUALITY, "latency_fact"), (QUALITY, "call_drop_fact"), (QUALITY, "traffic_fact"),
          (EQUIPMENT, "current_load_fact"), (WEATHER, "avg_rainfall_fact")],
         ["area_id", "measure_date", "region_name"],

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope import schemas as S
-from cellscope.functions.columns import year_month
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -48,20 +47,6 @@ def curated_quality(quality: DataFrame, columns: Sequence[str] | None = None) ->
     return latest_per_key(quality.select(*keep), ["area_id", "measure_date"], "loaded_at")
 
 
-def curated_quality_for_storage(quality: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Curated rows range-partitioned by (year-month, area), ready for a month-partitioned write.
-
-    The aggregation runs first, with partial aggregation before its shuffle, so even a
-    key repeated in a third of all rows collapses map-side. Its output has unique keys,
-    and the range exchange on (year_month, area_id) then balances tasks and lets each
-    task write into only a few month folders.
-    """
-    current = curated_quality(quality).withColumn("year_month", year_month("measure_date"))
-    order = [F.col("year_month"), F.col("area_id")]
-    ranged = current.repartitionByRange(partitions, *order) if partitions else current.repartitionByRange(*order)
-    return ranged.select(*S.QUALITY_COLUMNS, "year_month")
-
-
 def distinct_equipment(equipment: DataFrame) -> DataFrame:
     """Equipment snapshot without exact repeats: one row per (area_id, snapshot_date)."""
     return equipment.select(*S.EQUIPMENT_COLUMNS).dropDuplicates(["area_id", "snapshot_date"])

@@ -28,7 +28,7 @@ from cellscope.sources.tables import read_if_present
 
 _FILES_SCHEMA = "file_path string, landed_at timestamp, merged_at timestamp"
 _COMMITS_SCHEMA = "number bigint, merge string, year_month string"
-_MARKS_SCHEMA = "year_month string, n_rows bigint, digest decimal(38,0)"
+_SOURCES_SCHEMA = "epoch int, path string, length bigint, modified timestamp"
 _TYPES = dict(S.QUALITY_MEASURES) | {"measure_date": "date"}
 _STORED_SCHEMA = ", ".join(
     [f"{c} {t if isinstance(t := _TYPES.get(c, 'string'), str) else t.simpleString()}" for c in S.QUALITY_FILE_COLUMNS]
@@ -76,7 +76,6 @@ class QualityTable:
         self.data = f"{self.root}/data"
         self.commits = f"{self.root}/_commits"
         self.files_log = f"{self.root}/_files"
-        self.history_log = f"{self.root}/_history"
         self.rejects = f"{self.root}/_rejects"
 
     def _log(self, path: str, schema: str) -> DataFrame:
@@ -105,26 +104,17 @@ class QualityTable:
             return
         merged = winners(self._stored(months).unionByName(ranked)).withColumn("year_month", year_month("measure_date"))
         merge = uuid.uuid4().hex
-        merged.repartitionByRange("year_month", "area_id").write.partitionBy("year_month").parquet(f"{self.data}/merge={merge}")
+        # Large months are split over several tasks, small ones share one.
+        merged.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(f"{self.data}/merge={merge}")
         number = (self._log(self.commits, _COMMITS_SCHEMA).agg(F.max("number")).first()[0] or 0) + 1
         entries = self.spark.createDataFrame([(number, merge, month) for month in months], _COMMITS_SCHEMA)
         # One file, so the months of a merge become current together.
         entries.coalesce(1).write.mode("append").parquet(self.commits)
 
     def merge_history(self, history: DataFrame) -> None:
-        """Merge the months of the history whose rows changed since they were last merged."""
-        content = F.xxhash64("area_id", "measure_date", "loaded_at").cast("decimal(20,0)")
-        marks = history.groupBy(year_month("measure_date").alias("year_month")).agg(
-            F.count(F.lit(1)).alias("n_rows"), F.sum(content).cast("decimal(38,0)").alias("digest")
-        )
-        known = {tuple(r) for r in self._log(self.history_log, _MARKS_SCHEMA).distinct().collect()}
-        changed = [tuple(r) for r in marks.collect() if tuple(r) not in known]  # one row per calendar month
-        if not changed:
-            return
-        months = [month for month, _, _ in changed]
-        touched = F.coalesce(year_month("measure_date"), F.lit("")).isin([month or "" for month in months])
-        self._merge(ranked_history(history.where(touched)), months)
-        self.spark.createDataFrame(changed, _MARKS_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_log)
+        """Merge rows of the quality history; merging rows again changes nothing."""
+        months = [r[0] for r in history.select(year_month("measure_date")).distinct().collect()]  # one row per calendar month
+        self._merge(ranked_history(history), months)
 
     def current(self, months: Sequence[str | None] | None = None) -> DataFrame:
         """Current rows of the given months, or of all."""
@@ -152,3 +142,27 @@ class QualityTable:
         new_files.select("file_path", "landed_at", F.current_timestamp().alias("merged_at")).write.mode(
             "append"
         ).parquet(self.files_log)
+
+
+def following(spark: SparkSession, root: str, source: str) -> QualityTable:
+    """The table under ``root`` with all history files under ``source`` merged into it.
+
+    Only files that are new are read. Rows cannot be taken out of a merged table, so a table
+    starts afresh, in a new folder, once a file that it holds has changed or gone.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    # Names of files, which every reader lists too; their content is not read.
+    files = {tuple(r) for r in listed.select("path", "length", F.col("modificationTime").alias("modified")).collect()}
+    log = read_if_present(spark, f"{root}/_sources", _SOURCES_SCHEMA)
+    logged = [tuple(r) for r in log.collect()] if log is not None else []
+    epoch = max((own for own, *_ in logged), default=1)
+    known = {tuple(file) for own, *file in logged if own == epoch}
+    if not known <= files:
+        epoch, known = epoch + 1, set()
+    table = QualityTable(spark, f"{root}/{epoch}")
+    new = sorted(files - known)
+    if new:
+        table.merge_history(spark.read.parquet(*[path for path, _, _ in new]))
+        entries = spark.createDataFrame([(epoch, *file) for file in new], _SOURCES_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(f"{root}/_sources")
+    return table

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellscope import schemas as S
-from cellscope.jobs import ingest, models, new_days
+from cellscope.jobs import daily, ingest, models, new_days
 from cellscope.models.boosting import BoostingParams
+from cellscope.operators import merge
+from cellscope.operators.curate import curated_quality
 from cellscope.operators.merge import QualityTable
 from cellscope.operators.monthly_view import MonthlyView, area_months
 from cellscope.sources.tables import WORKSPACE_TAG
@@ -93,3 +95,34 @@ def test_new_days_are_scored_once_and_again_when_changed(spark, data_root, folde
     for once, each in zip(sorted(map(tuple, new_days.score_new_days(spark, folder).collect())), after_each, strict=True):
         assert once[6] == each[6]
         assert once[5:] == (pytest.approx(each[5]), each[6], pytest.approx(each[7]), pytest.approx(each[8])) if each[5] is not None else once[5:] == each[5:]
+
+
+def test_stored_quality_follows_its_source(spark, data_root, scratch):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/network_quality.parquet")
+    path = f"{scratch}/network_quality.parquet"
+
+    def current():
+        return sorted(map(repr, daily.quality(spark, scratch).collect()))
+
+    def fresh():
+        return sorted(map(repr, curated_quality(spark.read.parquet(path)).collect()))
+
+    rows.where("measure_date < '2026-01-10'").write.parquet(path)
+    assert current() == fresh()
+    root = daily.workspace(spark, scratch, "network_quality")
+    before = merge.following(spark, root, path).merges()
+    assert merge.following(spark, root, path).merges() == before
+
+    # Later deliveries touch only their own months.
+    rows.where("measure_date >= '2026-01-10'").write.mode("append").parquet(path)
+    assert current() == fresh()
+    after = merge.following(spark, root, path).merges()
+    assert {month for month in after if after[month] != before.get(month)} == {"2026-01", "2026-02"}
+
+    asked = daily.quality(spark, scratch, ["total_traffic_gb"], dt.date(2025, 3, 5), dt.date(2025, 3, 9))
+    assert {name.split("year_month=")[1][:7] for name in asked.inputFiles()} == {"2025-03"}
+    assert {r.measure_date.day for r in asked.collect()} == {5, 6, 7, 8, 9}
+
+    # A source that lost rows starts the table afresh.
+    rows.where("measure_date < '2023-01-01'").write.mode("overwrite").parquet(path)
+    assert current() == fresh()
