@@ -125,16 +125,14 @@ def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Words of host names that label a URL as unwanted for training: gambling, pills, adult, adverts and spam.
-UNWANTED_WORDS = ["ads", "adult", "bet", "bets", "casino", "gambling", "pills", "poker", "porn", "spam", "tracker", "viagra", "xxx"]
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the crawl may use each page's URL."""
+    """Whether the crawl may use each page's URL; where no rule decides, the URLs that rules decide are learned from."""
     pages = scan_table(spark, folder, "pages").select("page_id", "url")
-    words = F.split(url_filter.host_of(F.col("url")), "[.-]")
-    unwanted = F.arrays_overlap(words, F.array(*[F.lit(w) for w in UNWANTED_WORDS])).cast("int")
-    labelled = pages.where(F.col("url").isNotNull()).select("url", unwanted.alias("unwanted"))
+    rule = url_filter.fitting_rule(url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url")), URL_RULES)
+    blocked = F.array(*[F.lit(own) for own, verdict in URL_RULES.items() if verdict == url_filter.BLOCK])
+    labelled = pages.select("url", rule.alias("rule")).where("rule is not null").select("url", F.array_contains(blocked, F.col("rule")).cast("int").alias("unwanted"))
     judged = url_filter.judge(pages, URL_RULES, labelled)
     return judged.select("page_id", "host", "path", "rule", "verdict", "url_score")
 

@@ -31,7 +31,7 @@ SAMPLE = 600
 REJECTED = 0.001
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]").search
+_WORD = re.compile(r"[^\W\d_]+").finditer
 _BYTES = np.arange(256, dtype=np.uint32)
 _BYTES[:97] = _BYTES[123:128] = 32
 _SLICE = 1 << 20
@@ -69,7 +69,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score, and whether the score is high enough."""
-        if not text or not self.languages or not _LETTER(text):
+        if not text or not self.languages or not any(c.isalpha() for found in _WORD(text) for c in found[0]):
             return UNKNOWN, 0.0, False
         scores = softmax(averaged(text) @ self.table + self.bias)
         best = int(scores.argmax())
@@ -143,7 +143,6 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         for texts in batches:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score", "accepted"])
 
-    found = docs.withColumn("_found", predict(F.col(text)))
-    return found.withColumns(
-        {"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score"), "lang_accepted": F.col("_found.accepted")}
-    ).drop("_found")
+    kept = [F.col(f"own.`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_accepted")]
+    found = docs.select(F.struct(*docs.columns).alias("own"), predict(F.col(text)).alias("found"))
+    return found.select(*kept, F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"), F.col("found.accepted").alias("lang_accepted"))

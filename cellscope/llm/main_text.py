@@ -1,13 +1,17 @@
 """Main text of web pages by two passes of block rules.
 
 A page is cut into text blocks at its block-level tags. Blocks in menus, headers, footers,
-sidebars, notices, adverts, forms and reader comments are set aside by their elements and
-class names. A class name never sets aside the main element or the longest article, nor what
-holds them. The first pass then judges each remaining block alone: many links make it
-boilerplate, enough words with enough stop words make it text, and short blocks or long
-ones without stop words stay open. The second pass gives open blocks the label of the
-nearest decided neighbour; on a tie, or without any, they are text. Where the page marks
-its article, only blocks in it are judged, and open ones without links stay.
+sidebars, notices, adverts, forms and reader comments are set aside by their elements, roles
+and class names. None of these sets aside the main element or the longest article, nor what
+holds them, and a form with most of the page's words is no form. The first pass then judges
+each remaining block alone: many links make it boilerplate, enough words with enough stop
+words make it text, and short blocks or long ones without stop words stay open. The second
+pass gives open blocks the label of the nearest decided neighbour; on a tie, or without any,
+they are text. Where the page marks its article, only blocks in it are judged: headings stay,
+so do open blocks without links, and links are boilerplate only as a list of nothing else.
+
+Markup may be broken in any way: elements end where a browser ends them, and declarations
+that HTML does not know are skipped.
 
 Character references are decoded, white space inside a block becomes one space, and blocks
 are joined in page order by line feeds. Null, empty and text-free pages give an empty text.
@@ -18,6 +22,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,13 +61,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that a following one closes; they are boundaries, not containers.
 OPEN_ENDED = frozenset("p li dt dd tr td th thead tbody tfoot option body html colgroup caption".split())
 
+#: Open-ended elements that close one another.
+SIBLINGS = {"td": "cell", "th": "cell", "dt": "term", "dd": "term"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 SHORT_WORDS = 8
 STOP_SHARE = 0.15
 LINK_SHARE = 0.5
+#: Blocks in a row that hold only links and so make a list of links in an article.
+LINK_LIST = 3
 
 
 class Part:
-    """An article or main element, or one whose class name or id marks it as furniture."""
+    """An article or main element, or one that is marked as furniture."""
 
     __slots__ = ("tag", "marked", "holder", "words")
 
@@ -71,15 +82,17 @@ class Part:
 
 
 class Block:
-    __slots__ = ("text", "words", "linked", "article", "part")
+    __slots__ = ("text", "words", "linked", "article", "part", "heading")
 
-    def __init__(self, text: str, words: int, linked: int, article: bool, part: Part | None):
-        self.text, self.words, self.linked, self.article, self.part = text, words, linked, article, part
+    def __init__(self, text: str, words: int, linked: int, article: bool, part: Part | None, heading: bool):
+        self.text, self.words, self.linked, self.article, self.part, self.heading = text, words, linked, article, part, heading
 
     def label(self) -> bool | None:
         """Text (True), boilerplate (False) or open (None), from the block alone."""
+        if self.article and self.heading:
+            return True
         if self.linked > LINK_SHARE * self.words:
-            return False
+            return None if self.article else False
         if self.words < SHORT_WORDS:
             return None
         stops = sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in self.text.split())
@@ -92,8 +105,8 @@ class BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.in_link = False
-        # Open containers: tag, whether their text is dropped, whether they are in an article, their innermost part.
+        self.in_link = self.heading = False
+        # Open containers: tag, whether their text is never seen, whether they are in an article, their innermost part.
         self.open: list[tuple[str, bool, bool, Part | None]] = []
         self.page_parts: list[Part] = []
         self.tags: Counter[str] = Counter()
@@ -102,7 +115,7 @@ class BlockParser(HTMLParser):
         words = "".join(self.parts).split()
         if words:
             _, _, article, part = self.open[-1] if self.open else ("", False, False, None)
-            self.blocks.append(Block(" ".join(words), len(words), self.linked, article, part))
+            self.blocks.append(Block(" ".join(words), len(words), self.linked, article, part, self.heading))
             if part:
                 part.words += len(words)
         self.parts, self.linked = [], 0
@@ -117,19 +130,24 @@ class BlockParser(HTMLParser):
             self.open, self.tags = [], Counter()
         if tag not in INLINE:
             self.end_block()
-            self.in_link = False
+            self.in_link, self.heading = False, tag in HEADINGS
+            last = self.open[-1][0] if self.open else ""
+            if last == "p" or last in OPEN_ENDED and SIBLINGS.get(last, last) == SIBLINGS.get(tag, tag):
+                self.open.pop()
+                self.tags[last] -= 1
         given = dict(attrs)
-        unseen = "hidden" in given or given.get("role") in ROLES
-        marked = not MARKS.isdisjoint(f"{given.get('class')} {given.get('id')}".lower().split())
+        unseen = "hidden" in given
+        names = f"{given.get('class')} {given.get('id')}".lower().split()
+        marked = given.get("role") in ROLES or not MARKS.isdisjoint(names)
         if tag in VOID or (tag in INLINE or tag in OPEN_ENDED) and not ((unseen or marked) and tag not in ("html", "body")):
             return
         _, dropped, article, part = self.open[-1] if self.open else ("", False, False, None)
-        furniture = tag in FURNITURE and not (tag == "header" and article)
+        marked = marked or tag in FURNITURE and not (tag == "header" and article)
         if marked or tag in ("article", "main"):
             self.end_block()
             part = Part(tag, marked, part)
             self.page_parts.append(part)
-        self.open.append((tag, dropped or unseen or furniture or tag in UNSEEN, article or tag in ("article", "main"), part))
+        self.open.append((tag, dropped or unseen or tag in UNSEEN, article or tag in ("article", "main"), part))
         self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,6 +155,7 @@ class BlockParser(HTMLParser):
             self.in_link = False
         if tag not in INLINE:
             self.end_block()
+            self.heading = False
         if self.tags[tag]:
             if tag in INLINE:
                 self.end_block()
@@ -152,6 +171,10 @@ class BlockParser(HTMLParser):
         if self.in_link:
             self.linked += len(data.split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skips ``<![...>``, which means nothing in HTML."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     def unmarked_blocks(self) -> list[Block]:
         """Blocks outside marked parts; those that are or hold the main element or the longest article do not count as marked."""
@@ -159,6 +182,7 @@ class BlockParser(HTMLParser):
             if part.holder:
                 part.holder.words += part.words
         wanted = [p for p in self.page_parts if p.tag == "main" and p.words]
+        wanted += [p for p in self.page_parts if p.tag == "form" and 2 * p.words > sum(b.words for b in self.blocks)]
         longest = max((p for p in self.page_parts if p.tag in ("article", "main")), key=lambda p: p.words, default=None)
         inside = {longest}
         for part in self.page_parts:
@@ -203,6 +227,11 @@ def main_text(html: str | None) -> str:
     found = parser.unmarked_blocks()
     blocks = [b for b in found if b.article] or found
     labels = [b.label() for b in blocks]
+    only_links = [b.linked == b.words and not b.heading for b in blocks]
+    for linked, run in groupby(range(len(blocks)), key=only_links.__getitem__):
+        places = list(run)
+        if linked and len(places) >= LINK_LIST:
+            labels[places[0] : places[-1] + 1] = [False] * len(places)
     kept = nearest_labels(labels)
     # A list of links inside a marked article does not make boilerplate of its link-free neighbours.
     return "\n".join(

@@ -142,8 +142,9 @@ def fit(
     known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("_id"))
     chosen = bounded_sample(known.agg((F.avg(label) >= 0.5).cast("int").alias("_label")), "_label", sample, "_id")
     # At most about twice ``sample`` pairs of id and label, so they can go to every task.
-    rows = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id"))
-    found = rows.select("_id", "_label", vectors(F.col(text), _metadata(metadata)).alias("x"), "sample_weight").collect()
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _metadata(metadata).alias("metadata"))
+    rows = source.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    found = rows.select("_id", "_label", vectors("text", "metadata").alias("x"), "sample_weight").collect()
     found.sort(key=lambda r: (r[0], r.x))
     width = WORD_BUCKETS + STRUCTURE + len(metadata)
     model = train(np.frombuffer(b"".join(r.x for r in found), np.float32).reshape(-1, width), np.array([r[1] for r in found], np.float32))
