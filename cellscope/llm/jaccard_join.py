@@ -9,9 +9,14 @@ Some spare groups allow a set to leave out its smallest parts, which many unlike
 
 Copies of a set first collapse to the one with the smallest id. Sets that share signatures of
 one band form a family, directly or through others; families of different bands stay apart,
-since every linked pair shares a signature within some band. A family's sets are compared
-exactly, in blocks of bounded size and each with every other, searching outwards from linked
-sets, so a pair that others connect is not compared again and pairs are never written out.
+since every linked pair shares a signature within some band. Passages that many documents
+share can tie unlike sets into large families. These are first taken apart by sketches: a bit
+for each hash value that occurs in a set. Bits that only one of two sets has are elements that
+the other lacks, so sketches rule out pairs that cannot link and never one that does.
+
+A family's sets are then compared exactly, in blocks of bounded size and each with every
+other, searching outwards from linked sets, so a pair that others connect is not compared
+again and pairs are never written out.
 
 Words are lower-cased in A-Z and separated by ASCII white space. A text with fewer words than
 a shingle is one shingle; a text without words has an empty set and links with nothing.
@@ -37,6 +42,8 @@ from cellscope.session import ensure_importable
 
 #: Shingles of a family that one block holds; larger families are compared block by block.
 BLOCK_ELEMENTS = 1_000_000
+#: Shingles of a family whose sketches one block holds.
+SKETCHED_ELEMENTS = 64_000_000
 #: Documents whose signatures are gathered before they are handed on.
 CHUNK = 2000
 PARTS = 16
@@ -113,6 +120,44 @@ def _nominees(ids: np.ndarray, texts: pd.Series, shingle: int, percent: int) ->
     return pd.DataFrame({"sign": np.concatenate([names, private, private]), "doc_id": np.concatenate([hubs, ties[:, 0], ties[:, 1]])})
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """A bit for each value that hashes of a set take, with two to four bits for each element."""
+    bits = max(64, 1 << (2 * elements.size - 1).bit_length()) if elements.size else 64
+    found = np.zeros(bits, bool)
+    found[(mixed(elements * _ODD) % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(found, bitorder="little").tobytes()
+
+
+def _aligned(sketches: list[bytes]) -> np.ndarray:
+    """Sketches of one length: the halves of a longer one are laid over each other."""
+    least = min(map(len, sketches))
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(own, np.uint64).reshape(-1, least // 8), axis=0) for own in sketches])
+
+
+def plausible(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """(node, hub) for every set that sketches cannot part, directly or through others, from one with a smaller id."""
+    bits = _aligned(sketches)
+    free = np.argsort(ids, kind="stable")
+    out = []
+    while free.size:
+        root, free = free[0], free[1:]
+        queue = [root]
+        while queue and free.size:
+            one = queue.pop()
+            # Sets that link share at least so many elements.
+            least = -(-percent * (sizes[free] + sizes[one]) // (100 + percent))
+            near = np.flatnonzero(least <= np.minimum(sizes[free], sizes[one]))
+            own, least = free[near], least[near]
+            only_one = np.bitwise_count(bits[one] & ~bits[own]).sum(axis=1)
+            only_other = np.bitwise_count(bits[own] & ~bits[one]).sum(axis=1)
+            met = near[(only_one <= sizes[one] - least) & (only_other <= sizes[own] - least)]
+            new = free[met]
+            free = np.delete(free, met)
+            queue.extend(new.tolist())
+            out.extend((int(ids[k]), int(ids[root])) for k in new if ids[k] != ids[root])
+    return out
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """(node, hub) for every set that links, through others or directly, to one with a smaller id."""
     sizes = np.array([s.size for s in sets])
@@ -142,19 +187,43 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return out
 
 
+def _with_totals(members: DataFrame) -> DataFrame:
+    """Members of families beside the number of elements in their family."""
+    return members.join(members.groupBy("family").agg(F.sum("size").alias("total")), "family")
+
+
+def _in_blocks(members: DataFrame, elements: int, runs: int) -> DataFrame:
+    """Members of families in blocks of about so many elements, once for each block that theirs is compared with."""
+    cuts = F.ceil(F.col("total") / elements).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
+    return (
+        members.withColumn("cuts", cuts)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .where((F.col("cuts") == 1) | (F.col("low") < F.col("high")))
+        # Small families share a task; a cut family has one for every two of its cuts.
+        .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("family"), F.lit(runs))).otherwise(F.col("family")))
+        .drop("own", "other", "total")
+    )
+
+
 def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: id, size of its set, and the smallest id reachable by links (itself included).
 
     Documents link when their sets share at least ``percent`` of a hundred of their union.
+    ``percent`` must be 67 or more, since sets that link must lie in neighbouring size bands.
     """
+    if not 67 <= percent <= 100:
+        raise ValueError("percent must be from 67 to 100")
     ensure_importable(docs.sparkSession)
     runs = 4 * shuffle_partitions(docs)
 
-    @F.pandas_udf("size long, one long, two long")
+    @F.pandas_udf("size long, one long, two long, sketch binary")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = (shingle_set(word_hashes(own, fold=True), shingle) for own in texts)
-            yield pd.DataFrame([(s.size, *_digest(s)) for s in sets], columns=["size", "one", "two"])
+            yield pd.DataFrame([(s.size, *_digest(s), sketch(s)) for s in sets], columns=["size", "one", "two", "sketch"])
 
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = stored(
@@ -179,20 +248,22 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id:
     members = families.select("node.doc_id", family).unionByName(families.select("hub.doc_id", family).distinct())
 
     # Of equal sets, one is compared.
-    members = stored(members.join(classes.where("doc_id = keep_id").groupBy("doc_id").agg(F.max("size").alias("size")), "doc_id"))
-    cuts = members.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("cuts"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
-    others = F.sequence(F.lit(0), F.col("cuts") - 1)
-    blocks = (
-        members.join(cuts, "family")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(others))
-        # Small families share a task; a cut family has one for every two of its cuts.
-        .withColumn("task", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("family"), F.lit(runs))).otherwise(F.col("family")))
-        .select("family", "doc_id", "task", "cuts", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .where((F.col("cuts") == 1) | (F.col("low") < F.col("high")))
-        .join(source, "doc_id")
-    )
+    kept = classes.where("doc_id = keep_id").groupBy("doc_id").agg(F.max("size").alias("size"), F.max_by("sketch", "size").alias("sketch"))
+    members = _with_totals(stored(members.join(kept, "doc_id")))
+
+    def parted(rows: pd.DataFrame) -> pd.DataFrame:
+        own = rows.drop_duplicates("doc_id")
+        out = plausible(own["doc_id"].to_numpy(), own["size"].to_numpy(), own["sketch"].tolist(), percent)
+        return pd.DataFrame(out, columns=["node", "hub"], dtype="int64").assign(family=rows["family"].iloc[0])
+
+    large = F.col("total") > BLOCK_ELEMENTS
+    sketched = _in_blocks(members.where(large), SKETCHED_ELEMENTS, runs)
+    ties = sketched.groupBy("family", "low", "high").applyInPandas(parted, "node long, hub long, family long")
+    closer = components(ties.select(F.struct(F.col("node").alias("doc_id"), "family").alias("node"), F.struct(F.col("hub").alias("doc_id"), "family").alias("hub")))
+    family = F.xxhash64("hub").alias("family")
+    closer = closer.select("node.doc_id", family).unionByName(closer.select("hub.doc_id", family).distinct())
+    members = members.where(~large).select("doc_id", "family").unionByName(closer).join(kept.select("doc_id", "size"), "doc_id")
+    blocks = _in_blocks(_with_totals(stored(members)), BLOCK_ELEMENTS, runs).join(source, "doc_id")
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple[int, int]] = []
