@@ -44,6 +44,8 @@ from cellscope.session import ensure_importable
 BLOCK_ELEMENTS = 1_000_000
 #: Shingles of a family whose sketches one block holds.
 SKETCHED_ELEMENTS = 64_000_000
+#: Hash values of ids by which texts outside all families are left out early.
+HASHED_IDS = 2**20
 #: Documents whose signatures are gathered before they are handed on.
 CHUNK = 2000
 PARTS = 16
@@ -263,7 +265,11 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id:
     family = F.xxhash64("hub").alias("family")
     closer = closer.select("node.doc_id", family).unionByName(closer.select("hub.doc_id", family).distinct())
     members = members.where(~large).select("doc_id", "family").unionByName(closer).join(kept.select("doc_id", "size"), "doc_id")
-    blocks = _in_blocks(_with_totals(stored(members)), BLOCK_ELEMENTS, runs).join(source, "doc_id")
+    members = stored(members)
+    # Most documents are in no family; few of their texts pass this and are shuffled. At most ``HASHED_IDS`` rows go to every task.
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(HASHED_IDS)).alias("hashed")
+    texts = source.withColumn("hashed", hashed).join(F.broadcast(members.select(hashed).distinct()), "hashed", "left_semi").drop("hashed")
+    blocks = _in_blocks(_with_totals(members), BLOCK_ELEMENTS, runs).join(texts, "doc_id")
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple[int, int]] = []
