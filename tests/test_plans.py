@@ -25,7 +25,7 @@ def test_weather_is_broadcast_and_columns_pruned(spark, data_root):
     df = JD.daily_network(spark, f"{data_root}/sf0.001")
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    quality_scans = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema") and "loaded_at" in ln]
+    quality_scans = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema") and "total_traffic_gb" in ln]
     assert quality_scans and all("area_name" not in ln for ln in quality_scans)
 
 
