@@ -1,9 +1,12 @@
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from cellscope import schemas as S
+from cellscope.operators import merge
 from cellscope.operators.merge import QualityTable, merge_deliveries
 from cellscope.sources import landed as L
 
@@ -142,3 +145,22 @@ def test_quoted_null_is_a_value(spark):
     line = GOOD.replace("名前エリア", '"NULL"').replace("地方", "NULL")
     row = L.quality_file_rows(_landed(spark, [("landing/network_quality/n.csv", dt.datetime(2026, 2, 12), HEADER + "\n" + line)])).first()
     assert (row.area_name, row.region_name, row.reason) == ("NULL", None, None)
+
+
+def test_months_are_merged_with_one_shuffle_and_no_sort_before_it(spark):
+    day = dt.date(2024, 3, 31)
+    rows = [(day + dt.timedelta(d), f"AREA_{a}", None, None, *[Decimal(k)] * 7, dt.datetime(2024, 4, 9, k))
+            for d in range(2) for a in range(5) for k in (1, 3, 3, 2)]
+    history = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in [
+        ("measure_date", "date"), ("area_id", "string"), ("area_name", "string"), ("region_name", "string"),
+        *[(c, "decimal(10,2)") for c in S.QUALITY_FILE_COLUMNS[4:]], ("loaded_at", "timestamp")]))
+    merged = merge.monthly_winners(merge.ranked_history(history))
+    found = {(r.measure_date, r.area_id, r.year_month, r.total_traffic_gb) for r in merged.collect()}
+    assert found == {(day + dt.timedelta(d), f"AREA_{a}", ("2024-03", "2024-04")[d], Decimal(3)) for d in range(2) for a in range(5)}
+    assert merged.count() == 10
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merge.monthly_winners(merge.ranked_history(history)).explain()
+    # Plans are printed from the last step to the first.
+    assert out.getvalue().count("Exchange ") == 1
+    assert "Sort" not in out.getvalue().split("Exchange ")[1]
