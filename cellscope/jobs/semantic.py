@@ -52,8 +52,9 @@ def metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def equipment_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    # Metrics and dimensions are all of this table, so the quality history need not be curated for them.
     out = SM.query(
-        NETWORK_MODEL, bound_tables(spark, folder), EQUIPMENT_METRICS,
+        NETWORK_MODEL, {EQUIPMENT: JD.equipment(spark, folder)}, EQUIPMENT_METRICS,
         ["region_name", "equipment_status"],
         extra=[F.count(F.lit(1)).cast("bigint").alias("area_count")],
     )

@@ -44,3 +44,11 @@ def test_multi_grain_metric_does_not_depend_on_others(spark, data_root):
     a = {r.region_name: r.total_base_stations for r in alone.collect()}
     b = {r.region_name: r.total_base_stations for r in both.collect() if r.region_name in a or r.total_base_stations}
     assert {k: v for k, v in b.items() if v is not None} == a
+
+
+def test_equipment_metrics_leave_the_quality_history_alone(spark, data_root, monkeypatch):
+    def curated(*_):
+        raise AssertionError("the quality history was read")
+
+    monkeypatch.setattr(JD, "quality", curated)
+    assert JS.equipment_metrics(spark, f"{data_root}/sf0.001").count() > 0
