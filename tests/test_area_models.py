@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellscope.jobs import area_models, features, models
-from cellscope.models import by_area
+from cellscope.models import by_area, iforest
 from cellscope.models.boosting import BoostingParams
 from cellscope.models.trees import NodeArrays
 from cellscope.sources.tables import WORKSPACE_TAG
@@ -74,6 +74,17 @@ def test_each_area_has_its_own_anomalies(spark, folder):
     assert any(r.score is None for r in found)
 
 
+def test_days_pass_through_a_new_forest_once(spark, folder, monkeypatch):
+    scored = []
+    own = iforest.IsolationForestModel.raw_score_column
+    monkeypatch.setattr(iforest.IsolationForestModel, "raw_score_column", lambda *args: scored.append(args) or own(*args))
+    before = spark.conf.get(WORKSPACE_TAG)
+    spark.conf.set(WORKSPACE_TAG, "area-models-afresh")
+    area_models.area_anomalies(spark, folder)
+    spark.conf.set(WORKSPACE_TAG, before)
+    assert len(scored) == 1
+
+
 def series(area, level, days):
     start = dt.date(2024, 1, 1)
     return [(area, start + dt.timedelta(k), level + 10.0 * (k % 7), level + 10.0 * ((k - 1) % 7), level + 30.0, k % 7) for k in range(days)]
