@@ -98,6 +98,8 @@ def test_areas_are_fitted_in_blocks_with_equal_results(spark):
     rows = spark.createDataFrame([r for k in range(12) for r in series(f"A{k}", 100.0 * k, 70)], SCHEMA)
     fits = [by_area.fit_boosting(some, FEATURES, "total_traffic_gb", BoostingParams(n_estimators=80), block_rows=200) for some in (rows.repartition(7), rows)]
     assert fits[0].blocks == 5
+    # Each block may have a task of its own, however few rows it has.
+    assert fits[0].nodes.rdd.getNumPartitions() == 5
     nodes = [sorted(map(tuple, fit.nodes.collect())) for fit in fits]
     assert nodes[0] == nodes[1]
     new = spark.createDataFrame(series("unseen", 500.0, 8) + [(None, None, None, 1.0, None, 3)], SCHEMA)
