@@ -147,7 +147,7 @@ def test_quoted_null_is_a_value(spark):
     assert (row.area_name, row.region_name, row.reason) == ("NULL", None, None)
 
 
-def test_months_are_merged_with_one_shuffle_and_no_sort_before_it(spark):
+def test_months_are_merged_with_one_shuffle_and_no_sort_before_it(spark, monkeypatch):
     day = dt.date(2024, 3, 31)
     rows = [(day + dt.timedelta(d), f"AREA_{a}", None, None, *[Decimal(k)] * 7, dt.datetime(2024, 4, 9, k))
             for d in range(2) for a in range(5) for k in (1, 3, 3, 2)]
@@ -158,6 +158,8 @@ def test_months_are_merged_with_one_shuffle_and_no_sort_before_it(spark):
     found = {(r.measure_date, r.area_id, r.year_month, r.total_traffic_gb) for r in merged.collect()}
     assert found == {(day + dt.timedelta(d), f"AREA_{a}", ("2024-03", "2024-04")[d], Decimal(3)) for d in range(2) for a in range(5)}
     assert merged.count() == 10
+    monkeypatch.setattr(merge, "TASK_ROWS", 10)
+    assert merge.monthly_winners(merge.ranked_history(history)).rdd.getNumPartitions() == 4
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         merge.monthly_winners(merge.ranked_history(history)).explain()
