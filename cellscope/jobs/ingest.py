@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.jobs import daily as JD
-from cellscope.operators.merge import QualityTable, following
+from cellscope.operators.merge import QualityTable, extending, following
 from cellscope.operators.monthly_view import AREA_MEANS, MonthlyView, area_months
 from cellscope.sources import landed as L
 from cellscope.sources import loaders
@@ -74,7 +74,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_quality(spark: SparkSession, folder: str) -> QualityTable:
     """The quality history with every matching landed file merged into it, each file once."""
-    table = following(spark, workspace(spark, folder, "network_quality_merged"), table_path(folder, S.NETWORK_QUALITY))
+    table = extending(JD.quality_table(spark, folder), workspace(spark, folder, "network_quality_merged"))
     table.merge_files(landed_files(spark, folder))
     return table
 

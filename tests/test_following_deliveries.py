@@ -1,6 +1,7 @@
 """Monthly results and scored days that follow deliveries, in one go and file by file."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,33 @@ def test_new_days_are_scored_once_and_again_when_changed(spark, data_root, folde
         assert once[5:] == (pytest.approx(each[5]), each[6], pytest.approx(each[7]), pytest.approx(each[8])) if each[5] is not None else once[5:] == each[5:]
 
 
+def test_merged_table_shares_months_without_deliveries(spark, scratch):
+    def history(day, speed, stamp):
+        row = (day, "A", None, None, *[Decimal(speed)] * 7, dt.datetime(2026, 2, 1, stamp))
+        kinds = ["date", "string", "string", "string", *["decimal(10,1)"] * 7, "timestamp"]
+        return spark.createDataFrame([row], ", ".join(f"{c} {t}" for c, t in zip([*S.QUALITY_FILE_COLUMNS, "loaded_at"], kinds, strict=True)))
+
+    def extended():
+        return merge.extending(base, f"{scratch}/merged")
+
+    def speeds():
+        return {r.measure_date: float(r.avg_download_mbps) for r in extended().current().collect()}
+
+    december, january, later = dt.date(2025, 12, 5), dt.date(2026, 1, 5), dt.date(2026, 1, 6)
+    base = QualityTable(spark, f"{scratch}/base/1")
+    base.merge_history(history(december, 1, 1).union(history(january, 2, 1)))
+    extended().merge_files(landed(spark, [lines(january, [("A", 50, 0.1, 5)])]))
+    assert speeds() == {december: 1, january: 50}
+    assert extended().merges()["2025-12"] == base.merges()["2025-12"]
+    assert {r.measure_date: r.avg_download_mbps for r in base.current().collect()} == {december: 1, january: 2}
+
+    # New history joins a month that has deliveries, and replaces one that has none.
+    base.merge_history(history(later, 3, 1).union(history(december, 4, 2)))
+    assert speeds() == {december: 4, january: 50, later: 3}
+    before = extended().merges()
+    assert extended().merges() == before
+
+
 def test_stored_quality_follows_its_source(spark, data_root, scratch):
     rows = spark.read.parquet(f"{data_root}/sf0.001/network_quality.parquet")
     path = f"{scratch}/network_quality.parquet"
