@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellscope import schemas as S
 from cellscope.jobs import daily as JD
-from cellscope.operators.merge import QualityTable, extending, following
+from cellscope.operators.merge import QualityTable, extending
 from cellscope.operators.monthly_view import AREA_MEANS, MonthlyView, area_months
 from cellscope.sources import landed as L
 from cellscope.sources import loaders
@@ -86,7 +86,7 @@ def merge_quality_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def _streamed(spark: SparkSession, folder: str, files_per_batch: int | None, after_merge: Callable[[QualityTable], object] | None = None) -> QualityTable:
     """The quality history with landed files streamed into it."""
-    table = following(spark, workspace(spark, folder, "network_quality_streamed"), table_path(folder, S.NETWORK_QUALITY))
+    table = extending(JD.quality_table(spark, folder), workspace(spark, folder, "network_quality_streamed"))
     queue_arrivals(landed_files(spark, folder), f"{table.root}/arrivals")
     arrivals = landed_stream(spark, f"{table.root}/arrivals", max_files_per_trigger=files_per_batch)
     run_ingest(arrivals, table, f"{table.root}/_stream_checkpoint", after_merge=after_merge and (lambda: after_merge(table)))
