@@ -347,9 +347,18 @@ def describe(model: SemanticModel, spark: SparkSession, tables: Mapping[str, Dat
     )
 
 
+#: Rows whose keys one task counts; it holds their distinct keys in its memory.
+TASK_ROWS = 1_000_000
+
+
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows beyond the first per key value, as a one-row DataFrame."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    """Rows beyond the first per key value, as a one-row DataFrame.
+
+    Keys hardly repeat, so counting them before the shuffle would only fill the memory of
+    tasks. They are dealt first, into more tasks the more rows there are.
+    """
+    dealt = df.select(*keys).repartition(max(1, -(-df.count() // TASK_ROWS)), *keys)
+    per_key = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations"))
 
 

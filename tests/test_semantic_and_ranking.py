@@ -55,3 +55,12 @@ def test_global_position_keeps_every_row_of_wide_tables(spark, scratch):
     found = global_position(spark.read.parquet(f"{scratch}/wide"), [F.col("k"), F.col("id")])
     found = found.agg(F.count(F.lit(1)), F.countDistinct("position"), F.min("position"), F.max("position")).first()
     assert tuple(found) == (200_000, 200_000, 1, 200_000)
+
+
+def test_key_checks_take_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(SM, "TASK_ROWS", 10)
+    rows = spark.createDataFrame([(f"a{i % 90}", i % 90 or None) for i in range(100)], "area_id string, day int")
+    found = SM.duplicate_rows(rows, ["area_id", "day"])
+    assert found.first().violations == 10
+    found.explain()
+    assert ", 10), REPARTITION_BY_NUM" in capsys.readouterr().out
