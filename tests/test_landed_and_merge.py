@@ -147,6 +147,39 @@ def test_quoted_null_is_a_value(spark):
     assert (row.area_name, row.region_name, row.reason) == ("NULL", None, None)
 
 
+def test_a_merge_reads_little_in_each_task(spark, scratch, monkeypatch):
+    for _ in range(12):
+        _hist(spark).coalesce(1).write.mode("append").parquet(f"{scratch}/history")
+    monkeypatch.setattr(merge, "TASK_BYTES", 2**20)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    history = spark.read.parquet(f"{scratch}/history")
+    spark.sparkContext.setJobGroup(scratch, "merge")
+    try:
+        table = QualityTable(spark, f"{scratch}/table")
+        table.merge_history(history)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    # One task for each file, besides those for the rows already stored, of which there are none.
+    # Spark by itself would have a task read several of such small files.
+    assert max(s.numTasks for s in stages if s) == 12 + spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+    assert table.current().count() == _hist(spark).count()
+
+
+def test_each_merging_task_takes_one_month(spark, monkeypatch):
+    columns = ", ".join(f"{c} {t if isinstance(t, str) else t.simpleString()}" for c, t in [(c, merge._TYPES.get(c, "string")) for c in S.QUALITY_FILE_COLUMNS])
+    days = [None, dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 5, 1)]
+    rows = [tuple({"measure_date": day, "area_id": f"AREA_{a}"}.get(c) for c in S.QUALITY_FILE_COLUMNS) + (dt.datetime(2024, 6, 1),) for day in days for a in range(30)]
+    monkeypatch.setattr(merge, "TASK_ROWS", 10)
+    merged = merge.monthly_winners(merge.ranked_history(spark.createDataFrame(rows, f"{columns}, loaded_at timestamp")))
+    tasks = merged.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.collect_set(F.coalesce("year_month", F.lit("none"))).alias("months")).collect()
+    assert merged.rdd.getNumPartitions() == 12
+    assert sum(t.rows for t in tasks) == 120
+    assert all(len(t.months) == 1 for t in tasks)
+
+
 def test_months_are_merged_with_one_shuffle_and_no_sort_before_it(spark, monkeypatch):
     day = dt.date(2024, 3, 31)
     rows = [(day + dt.timedelta(d), f"AREA_{a}", None, None, *[Decimal(k)] * 7, dt.datetime(2024, 4, 9, k))
